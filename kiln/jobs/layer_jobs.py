@@ -487,3 +487,46 @@ SELECT batch, landed_rows::BIGINT AS landed_rows, bronze_rows::BIGINT AS bronze_
        (sum(landed_rows - bronze_rows) OVER (ORDER BY batch))::BIGINT AS quarantine_rows
 FROM runs
 """
+
+
+def _gold_counts_sql() -> str:
+    from kiln.jobs import mart_jobs
+
+    marts_sql = {
+        "customer_revenue": mart_jobs.CUSTOMER_REVENUE_SQL,
+        "product_sales": mart_jobs.PRODUCT_SALES_SQL,
+        "daily_revenue": mart_jobs.DAILY_REVENUE_SQL,
+        "orders_by_status": mart_jobs.ORDERS_BY_STATUS_SQL,
+        "category_performance": mart_jobs.CATEGORY_PERFORMANCE_SQL,
+    }
+    return {name: f"SELECT {lit(name)} AS mart_name, count(*) AS row_count FROM ({sql})" for name, sql in marts_sql.items()}
+
+
+GOLD_LAYER_SQL = "\nUNION ALL\n".join(_gold_counts_sql().values())
+
+END_TO_END_RUN_SQL = (
+    silver_ctes(DEFAULT_AS_OF)
+    + "\nUNION ALL\n".join(
+        [f"SELECT 'bronze' AS layer, {lit(t)} AS table_name, count(*) AS row_count FROM bronze_{t}" for t in retail.TABLES]
+        + [
+            "SELECT 'bronze', 'quarantine', ("
+            + " + ".join(
+                f"(SELECT count(*) FROM (SELECT {bronze_reason(t)} AS r FROM landing_{t}) WHERE r IS NOT NULL)"
+                for t in retail.TABLES
+            )
+            + ")"
+        ]
+        + [f"SELECT 'silver', {lit(t)}, count(*) FROM silver_{t}" for t in retail.TABLES]
+        + [
+            "SELECT 'silver', 'quarantine', ("
+            + " + ".join(
+                f"(SELECT count(*) FROM silver_annot_{t} WHERE quarantine_reason IS NOT NULL)" for t in retail.TABLES
+            )
+            + ")"
+        ]
+    )
+    + "\nUNION ALL\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT 'gold', mart_name, row_count FROM ({sql})" for sql in _gold_counts_sql().values()
+    )
+)

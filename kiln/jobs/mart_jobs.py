@@ -30,7 +30,7 @@ def _silver(spark, folder, tables, as_of=DEFAULT_AS_OF):
 
 def _write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     store = fresh_store(spark, f"gold-{name}")
-    store.write_table(GOLD, name, df.orderBy(*marts.MART_ORDER[name]))
+    store.write_table(GOLD, name, marts.sorted_mart(name, df))
     return store.table(GOLD, name)
 
 

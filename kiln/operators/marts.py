@@ -106,16 +106,23 @@ def category_performance(categories: DataFrame, products: DataFrame, order_items
     )
 
 
-# Sort order the five marts are written in (NULLs first ascending, last descending).
+# Sort order the five marts are written in: (column, descending). Ascending
+# sorts put NULLs first, descending ones last.
 MART_ORDER = {
-    "customer_revenue": [F.col("customer_id").asc()],
-    "product_sales": [F.col("product_id").asc()],
-    "daily_revenue": [F.col("order_day").asc_nulls_first()],
-    "orders_by_status": [F.col("total_orders").desc_nulls_last()],
-    "category_performance": [F.col("total_revenue").desc_nulls_last()],
+    "customer_revenue": ("customer_id", False),
+    "product_sales": ("product_id", False),
+    "daily_revenue": ("order_day", False),
+    "orders_by_status": ("total_orders", True),
+    "category_performance": ("total_revenue", True),
 }
 
 
+def sorted_mart(name: str, df: DataFrame) -> DataFrame:
+    """A mart in its written order."""
+    col, desc = MART_ORDER[name]
+    return df.orderBy(F.col(col).desc_nulls_last() if desc else F.col(col).asc_nulls_first())
+
+
 def gold_marts(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five gold marts from the five silver tables."""
     return {

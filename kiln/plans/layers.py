@@ -178,7 +178,7 @@ def run_gold(spark: SparkSession, store: LayerStore, ordered: bool = True) -> Da
     built = marts.gold_marts(silver)
     rows = []
     for name, df in built.items():
-        out = df.orderBy(*marts.MART_ORDER[name]) if ordered else df
+        out = marts.sorted_mart(name, df) if ordered else df
         store.write_table(GOLD, name, out)
         rows.append((name, store.table(GOLD, name).count()))
     return spark.createDataFrame(rows, "mart_name string, row_count bigint")

@@ -122,3 +122,12 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_by_name(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All Parquet files under ``folder`` (any depth) as one table, columns matched by name.
+
+    Files written at different times may carry different column sets; a
+    column a file lacks reads as NULL, and columns no file has are NULL too.
+    """
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
