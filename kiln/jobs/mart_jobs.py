@@ -18,6 +18,16 @@ from kiln.plans import views
 from kiln.plans.layers import GOLD
 
 
+# Silver columns the marts and reports read, per table.
+MART_COLUMNS = {
+    "customers": ["customer_id", "first_name", "last_name", "email", "country", "city"],
+    "categories": ["category_id", "category_name"],
+    "products": ["product_id", "product_name", "category_id", "price", "stock_qty"],
+    "orders": ["order_id", "customer_id", "order_date", "status", "total_amount"],
+    "order_items": ["order_item_id", "order_id", "product_id", "quantity", "line_total"],
+}
+
+
 def _silver(spark, folder, tables, as_of=DEFAULT_AS_OF):
     needed = set(tables)
     for t in tables:
@@ -25,7 +35,7 @@ def _silver(spark, folder, tables, as_of=DEFAULT_AS_OF):
         if ref:
             needed.add(ref)
     landed = landed_tables(spark, folder, [t for t in retail.TABLES if t in needed])
-    return {t: views.silver_view(landed, t, as_of) for t in tables}
+    return {t: views.silver_view(landed, t, as_of, columns=MART_COLUMNS[t]) for t in tables}
 
 
 def _write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

@@ -14,16 +14,19 @@ from pyspark.sql import types as T
 from kiln.functions.values import calendar_day
 
 
-def daily_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-null customer_id per calendar day of a dated order.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; small days are
-    counted exactly by its sparse representation.
+    Uses the DataSketches HLL sketch: small days stay in its list/set modes,
+    which keep 26-bit hash coupons and are practically exact, and large days
+    switch to HLL registers with about ``1.04 / sqrt(2**lg_config_k)``
+    relative standard error (0.8% at the default). Per-task sketches are
+    merged, so a busy day never gathers its orders in one task.
     """
     return (
         orders.where(F.col("order_date").isNotNull())
         .groupBy(calendar_day("order_date").alias("order_day"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast(T.LongType()).alias("buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast(T.LongType()).alias("buyers"))
     )
 
 

@@ -18,12 +18,39 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from kiln import retail
-from kiln.operators.checks import annotate, first_rows, passing
+from kiln.operators.checks import LANDING_ORDER, annotate, first_rows, passing
 
 
-def bronze_view(landed: Mapping[str, DataFrame], table: str) -> DataFrame:
-    """Kept bronze rows of one table: the first landed row of each non-null id."""
-    return first_rows(landed[table], [retail.ID_COLUMNS[table]])
+def _with_needed(df: DataFrame, table: str, columns, extra=()) -> DataFrame:
+    """``df`` narrowed to ``columns`` plus what the rules and landing order need.
+
+    Keeping a whole row through the first-row aggregation hides from Catalyst
+    which columns are used later, so callers that know their columns say so
+    and the scan reads only those.
+    """
+    if columns is None:
+        return df
+    need = [retail.ID_COLUMNS[table], *columns, *extra, *LANDING_ORDER]
+    keep = [c for c in df.columns if c in set(need)]
+    return df.select(*keep)
+
+
+def _rule_columns(table: str) -> list[str]:
+    r = retail.SILVER_RULES[table]
+    cols = [*r.required_fields, *r.positive_fields, *r.date_fields]
+    if r.check_email:
+        cols.append("email")
+    if r.fk_column:
+        cols.append(r.fk_column)
+    return cols
+
+
+def bronze_view(landed: Mapping[str, DataFrame], table: str, columns=None) -> DataFrame:
+    """Kept bronze rows of one table: the first landed row of each non-null id.
+
+    With ``columns`` only those (and the id and landing position) are kept.
+    """
+    return first_rows(_with_needed(landed[table], table, columns), [retail.ID_COLUMNS[table]])
 
 
 def bronze_annotated(landed: Mapping[str, DataFrame], table: str) -> DataFrame:
@@ -45,14 +72,20 @@ def silver_view(
     table: str,
     as_of: _dt.datetime,
     silver_parents: Mapping[str, DataFrame] | None = None,
+    columns=None,
 ) -> DataFrame:
     """Kept silver rows of one table: bronze rows passing every configured rule.
 
     With ``silver_parents`` the orphan rule looks parents up there (a
-    cascading variant) instead of in bronze.
+    cascading variant) instead of in bronze. With ``columns`` the result
+    keeps only those columns (and the scan reads little more).
     """
     checks = retail.silver_checks(table, as_of, _parents(landed, table, silver_parents))
-    return passing(bronze_view(landed, table), checks)
+    bronze = first_rows(
+        _with_needed(landed[table], table, columns, _rule_columns(table)), [retail.ID_COLUMNS[table]]
+    )
+    kept = passing(bronze, checks)
+    return kept if columns is None else kept.select(*columns)
 
 
 def silver_annotated(
