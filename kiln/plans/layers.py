@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +36,19 @@ def reason_counts(annotated: DataFrame) -> dict[str | None, int]:
     return {r[REASON]: r["n"] for r in annotated.groupBy(REASON).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def in_parallel(fn, items, max_workers: int = 8) -> list:
+    """``[fn(x) for x in items]`` with the Spark jobs of different items running concurrently.
+
+    Tables of a layer are independent, so their jobs can share the cluster
+    instead of queueing behind each other; results keep the input order.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def _check_table(
     store: LayerStore,
     layer: str,
@@ -43,7 +58,17 @@ def _check_table(
     run_at: _dt.datetime,
     append_quarantine: bool,
 ) -> tuple[list[tuple[str, str]], dict[str | None, int]]:
-    annotated = annotate(rows, checks).persist(StorageLevel.MEMORY_AND_DISK)
+    """Annotate once, write kept rows and rejects, and count rows per reason while writing.
+
+    The counts are observed on the annotated rows during the first write, so
+    they cost no extra pass.
+    """
+    named = reasons_of(rows, checks)
+    annotated = annotate(rows, checks)
+    obs = Observation(f"{layer}_{table}_{stamp_of(run_at)}")
+    metrics = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col(REASON).isNull()).alias("kept")]
+    metrics += [F.count_if(F.col(REASON) == F.lit(r)).alias(f"r{i}") for i, (_, r) in enumerate(named)]
+    annotated = annotated.observe(obs, *metrics).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = split(annotated)
         store.write_table(layer, table, good)
@@ -52,10 +77,13 @@ def _check_table(
             store.append_quarantine(layer, table, rejects, stamp_of(run_at))
         else:
             store.replace_quarantine(layer, table, rejects)
-        counts = reason_counts(annotated)
+        m = obs.get
     finally:
         annotated.unpersist()
-    return reasons_of(rows, checks), counts
+    counts: dict[str | None, int] = {None: int(m["kept"])}
+    for i, (_, r) in enumerate(named):
+        counts[r] = counts.get(r, 0) + int(m[f"r{i}"])
+    return named, counts
 
 
 # -- bronze -----------------------------------------------------------------
@@ -84,17 +112,18 @@ def run_bronze(
     report row per processed table.
     """
     run_at = run_at or utc_now()
-    rows = []
-    for table in retail.TABLES:
+
+    def one(table):
         df = landed.get(table)
         if df is None or df.isEmpty():
-            continue
+            return None
         checks = retail.bronze_checks(table)
         named, counts = _check_table(store, BRONZE, table, df, checks, run_at, append_quarantine=True)
         by_name = {name: counts.get(reason, 0) for name, reason in named}
         kept = counts.get(None, 0)
-        total = sum(counts.values())
-        rows.append((table, total, by_name["null_ids"], by_name["duplicates"], kept))
+        return (table, sum(counts.values()), by_name["null_ids"], by_name["duplicates"], kept)
+
+    rows = [r for r in in_parallel(one, retail.TABLES) if r is not None]
     return spark.createDataFrame(rows, BRONZE_REPORT)
 
 
@@ -140,12 +169,11 @@ def run_silver(
     """
     run_at = run_at or utc_now()
     rules = dict(rules or retail.SILVER_RULES)
-    rows = []
-    for table in tables:
+    def one(table):
         r = rules[table]
         bronze = store.read_table(BRONZE, table)
         if bronze is None:
-            continue
+            return None
         parents = {}
         if r.ref_table:
             parent = store.read_table(parents_from, r.ref_table)
@@ -156,50 +184,69 @@ def run_silver(
         by_name = {name: counts.get(reason, 0) for name, reason in named}
         configured = retail.configured_silver_checks(table, r)
         report = {col: (by_name.get(name, 0) if name in configured else None) for name, col in _REPORT_COLUMN.items()}
-        rows.append(
-            (
-                table, sum(counts.values()), report["required_rejects"], report["email_rejects"],
-                report["positive_rejects"], report["future_rejects"], report["orphan_rejects"],
-                counts.get(None, 0),
-            )
+        return (
+            table, sum(counts.values()), report["required_rejects"], report["email_rejects"],
+            report["positive_rejects"], report["future_rejects"], report["orphan_rejects"],
+            counts.get(None, 0),
         )
+
+    if parents_from == SILVER:
+        # parents must be written before their children look them up
+        done = [one(t) for t in tables]
+    else:
+        done = in_parallel(one, tables)
+    rows = [r for r in done if r is not None]
     return spark.createDataFrame(rows, SILVER_REPORT)
 
 
 # -- gold -------------------------------------------------------------------
 
-def run_gold(spark: SparkSession, store: LayerStore, ordered: bool = True) -> DataFrame:
+def run_gold(spark: SparkSession, store: LayerStore, ordered: bool = False) -> DataFrame:
     """Rebuild the five marts from silver and report their row counts.
 
     All silver inputs are resolved before any mart is replaced, so a missing
-    input leaves every old mart in place. Each mart is replaced whole.
+    input leaves every old mart in place. Each mart is replaced whole; row
+    counts are observed while writing. Marts are unordered tables unless
+    ``ordered`` asks for the presentation order (one extra sampling pass each).
     """
     silver = {t: store.table(SILVER, t) for t in retail.TABLES}
     built = marts.gold_marts(silver)
-    rows = []
-    for name, df in built.items():
+
+    def one(name):
+        df = built[name]
         out = marts.sorted_mart(name, df) if ordered else df
-        store.write_table(GOLD, name, out)
-        rows.append((name, store.table(GOLD, name).count()))
+        obs = Observation(f"gold_{name}")
+        store.write_table(GOLD, name, out.observe(obs, F.count(F.lit(1)).alias("rows")))
+        return (name, int(obs.get["rows"]))
+
+    rows = in_parallel(one, list(built))
     return spark.createDataFrame(rows, "mart_name string, row_count bigint")
 
 
 # -- reports ----------------------------------------------------------------
 
 def layer_row_counts(spark: SparkSession, store: LayerStore, layers=(BRONZE, SILVER, GOLD)) -> DataFrame:
-    """Rows of every written table per layer; bronze and silver also report 'quarantine'."""
-    rows = []
+    """Rows of every written table per layer; bronze and silver also report 'quarantine'.
+
+    All tables are counted in one job (Parquet row counts come from file
+    footers), not one job per table.
+    """
+    parts = []
     for layer in layers:
         names = list(marts.MART_ORDER) if layer == GOLD else list(retail.TABLES)
         for t in names:
-            n = store.row_count(layer, t)
-            if n is not None:
-                rows.append((layer, t, n))
+            df = store.read_table(layer, t)
+            if df is not None:
+                parts.append(df.select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name")))
         if layer != GOLD:
             q = store.read_quarantine(layer, retail.TABLES)
             if q is not None:
-                rows.append((layer, "quarantine", q.count()))
-    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+                parts.append(q.select(F.lit(layer).alias("layer"), F.lit("quarantine").alias("table_name")))
+    if not parts:
+        return spark.createDataFrame([], "layer string, table_name string, row_count bigint")
+    union = reduce(lambda a, b: a.unionByName(b), parts)
+    rows = union.groupBy("layer", "table_name").agg(F.count(F.lit(1)).alias("row_count")).collect()
+    return spark.createDataFrame([tuple(r) for r in rows], "layer string, table_name string, row_count bigint")
 
 
 def run_all(
