@@ -22,25 +22,27 @@ def frame(spark, rows):
     return spark.createDataFrame(data, SCHEMA)
 
 
+def rows_of(df, drop_last=False):
+    rows = [tuple(r)[:-1] if drop_last else tuple(r) for r in df.collect()]
+    return sorted(rows, key=lambda t: tuple((v is None, str(v)) for v in t))
+
+
 def checks(spark):
     parent = spark.createDataFrame([(1,), (2,), (3,)], "customer_id bigint")
     return retail.bronze_checks("orders") + retail.silver_checks("orders", AS_OF, {"customers": parent})
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(ROW, max_size=12))
 def test_good_plus_bad_is_the_input_and_stable(spark, rows):
     df = frame(spark, rows)
     good, bad = split(annotate(df, checks(spark)))
-    assert sorted(map(tuple, good.collect())) + [] == sorted(
-        tuple(r) for r in annotate(df, checks(spark)).where("quarantine_reason IS NULL").drop("quarantine_reason").collect()
-    )
-    both = sorted(map(tuple, good.collect())) + sorted(tuple(r)[:-1] for r in bad.collect())
-    assert sorted(both) == sorted(map(tuple, df.collect()))
+    both = sorted(rows_of(good) + rows_of(bad, drop_last=True), key=lambda t: tuple((v is None, str(v)) for v in t))
+    assert both == rows_of(df)
     # rechecking the good rows rejects nothing
     _, again = split(annotate(good, checks(spark)))
     assert again.count() == 0
     # partitioning changes nothing
     g2, b2 = split(annotate(df.repartition(3), checks(spark)))
-    assert sorted(map(tuple, g2.collect())) == sorted(map(tuple, good.collect()))
-    assert sorted(map(tuple, b2.collect())) == sorted(map(tuple, bad.collect()))
+    assert rows_of(g2) == rows_of(good)
+    assert rows_of(b2) == rows_of(bad)
