@@ -264,26 +264,30 @@ def end_to_end_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
 # -- reports over one bronze and silver run (nothing written) -------------
 
 def check_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per layer, table and check: rows reaching the check, rows it rejected, pass or fail."""
+    """Per layer, table and check: rows reaching the check, rows it rejected, pass or fail.
+
+    Rows per reason of the ten annotated tables are counted by ten small
+    aggregations that run concurrently; the per-check arithmetic then runs
+    on those few counts.
+    """
     landed = landed_tables(spark, folder)
+    all_parents = {r: landed[r] for r in retail.TABLES}
+    plans = []
+    for t in retail.TABLES:
+        plans.append(("bronze", t, views.bronze_annotated(landed, t), retail.bronze_checks(t)))
+    for t in retail.TABLES:
+        plans.append(("silver", t, views.silver_annotated(landed, t, as_of), retail.silver_checks(t, as_of, all_parents)))
+    counted = layers.in_parallel(lambda p: layers.reason_counts(p[2]), plans)
+    by_table = {(layer, t): c for (layer, t, _, _), c in zip(plans, counted)}
     rows = []
-    for layer, annotated_of, checks_of in (
-        ("bronze", lambda t: views.bronze_annotated(landed, t), lambda t, df: retail.bronze_checks(t)),
-        (
-            "silver",
-            lambda t: views.silver_annotated(landed, t, as_of),
-            lambda t, df: retail.silver_checks(t, as_of, {r: landed[r] for r in retail.TABLES}),
-        ),
-    ):
-        for t in retail.TABLES:
-            annotated = annotated_of(t)
-            counts = layers.reason_counts(annotated)
-            reaching = sum(counts.values())
-            base = annotated.drop(REASON)
-            for name, reason in reasons_of(base, checks_of(t, base)):
-                rejected = counts.get(reason, 0)
-                rows.append((layer, t, name, reaching, rejected, rejected == 0))
-                reaching -= rejected
+    for layer, t, annotated, checks in plans:
+        counts = by_table.get((layer, t), {})
+        reaching = sum(counts.values())
+        base = annotated.drop(REASON)
+        for name, reason in reasons_of(base, checks):
+            rejected = counts.get(reason, 0)
+            rows.append((layer, t, name, reaching, rejected, rejected == 0))
+            reaching -= rejected
     return spark.createDataFrame(
         rows,
         "layer string, table_name string, check_name string, rows_checked bigint, rows_rejected bigint, passed boolean",

@@ -40,13 +40,33 @@ def freshness(landed: DataFrame, table: str, late_after_hours: int = 48) -> Data
 def repeated_landings(landed: DataFrame, table: str) -> DataFrame:
     """One row: rows, groups of two or more rows with equal source values, and extra copies.
 
-    Rows are grouped on every source column (NULLs equal, text exact), so
-    each distinct row's copies are counted map-side before the shuffle.
+    Equal rows have equal hashes, so rows whose 64-bit hash of the source
+    values occurs once are certainly unique and are only counted. Only rows
+    whose hash repeats (the copies, plus any hash collisions) are grouped on
+    their full source values, which keeps long text columns of unique rows
+    out of the shuffle. NULLs equal each other; text compares exactly.
     """
     source_cols = [c for c in landed.columns if c not in SOURCE_EXCLUDED]
-    groups = landed.groupBy(*source_cols).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count_if(F.col("n") > 1).alias("repeated_groups"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("extra_copies"),
+    hashed = landed.select(*source_cols, F.xxhash64(*source_cols).alias("_h"))
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    candidates = per_hash.where(F.col("_n") > 1).select("_h")
+    groups = (
+        hashed.join(candidates, "_h", "left_semi")
+        .groupBy("_h", *source_cols)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # one aggregate over both parts: every hash group adds its rows, every exact group its repeats
+    parts = per_hash.select(
+        F.col("_n").alias("rows"), F.lit(0).alias("rg"), F.lit(0).cast("bigint").alias("ec")
+    ).unionByName(
+        groups.select(
+            F.lit(0).cast("bigint").alias("rows"),
+            (F.col("n") > 1).cast("int").alias("rg"),
+            (F.col("n") - 1).alias("ec"),
+        )
+    )
+    return parts.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("rg"), F.lit(0)).cast("bigint").alias("repeated_groups"),
+        F.coalesce(F.sum("ec"), F.lit(0)).cast("bigint").alias("extra_copies"),
     ).select(F.lit(table).alias("table_name"), "*")

@@ -104,6 +104,20 @@ class LayerStore:
         data_cols = [c for c in out.columns if c not in TAG_COLUMNS]
         return out.select(*data_cols, *TAG_COLUMNS)
 
+    # -- catalog ------------------------------------------------------------
+    def register(self, layer: str, tables) -> None:
+        """Make ``<layer>.<table>`` resolvable in SQL for the written tables.
+
+        Creates the layer's namespace if missing and (re)defines each table
+        over its folder; the data stays where it was written.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        for t in tables:
+            if self.read_table(layer, t) is None:
+                continue
+            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{t}")
+            self.spark.sql(f"CREATE TABLE {layer}.{t} USING {self.fmt} LOCATION '{self.path(layer, t)}'")
+
     # -- reports ------------------------------------------------------------
     def row_count(self, layer: str, table: str) -> int | None:
         df = self.read_table(layer, table)

@@ -65,6 +65,29 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
         raise
 
 
+def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """The landing folder listing as a table: ``file_path`` (relative to ``root``), ``table_name``,
+    ``size_bytes``, ``modified_at``; marker and zero-byte files included.
+
+    Only names, sizes and times are listed; file contents are never read.
+    """
+    root = root.rstrip("/")
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("ignoreMissingFiles", "true")
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    rel = F.regexp_extract(F.col("path"), r".*?/" + re.escape(root.rsplit("/", 1)[-1]) + r"/(.*)$", 1)
+    return listing.select(
+        rel.alias("file_path"),
+        F.regexp_extract(rel, r"^([^/]*)/", 1).alias("table_name"),
+        F.col("length").cast(T.LongType()).alias("size_bytes"),
+        F.col("modificationTime").cast(T.TimestampNTZType()).alias("modified_at"),
+    )
+
+
 def scan_landing(
     spark: SparkSession,
     root: str,
