@@ -28,14 +28,15 @@ MART_COLUMNS = {
 }
 
 
-def _silver(spark, folder, tables, as_of=DEFAULT_AS_OF):
+def _silver(spark, folder, tables, as_of=DEFAULT_AS_OF, columns=None):
+    columns = {**MART_COLUMNS, **(columns or {})}
     needed = set(tables)
     for t in tables:
         ref = retail.SILVER_RULES[t].ref_table
         if ref:
             needed.add(ref)
     landed = landed_tables(spark, folder, [t for t in retail.TABLES if t in needed])
-    return {t: views.silver_view(landed, t, as_of, columns=MART_COLUMNS[t]) for t in tables}
+    return {t: views.silver_view(landed, t, as_of, columns=columns[t]) for t in tables}
 
 
 def _write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -147,6 +148,37 @@ FROM silver_orders GROUP BY 1
 """
 
 
+def channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per calendar month and sales channel of silver orders."""
+    s = _silver(spark, folder, ["orders"], columns={"orders": MART_COLUMNS["orders"] + ["channel"]})
+    return marts.channel_revenue(s["orders"])
+
+
+CHANNEL_REVENUE_SQL = silver_ctes(DEFAULT_AS_OF, ["orders"]) + f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, channel, count(order_id) AS total_orders,
+       sum(total_amount) AS total_revenue, {mean('sum(total_amount)', 'count(total_amount)')} AS avg_order_value
+FROM silver_orders GROUP BY 1, 2
+"""
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers' orders by month of first order and month ordered."""
+    s = _silver(spark, folder, ["orders"])
+    return marts.customer_cohorts(s["orders"])
+
+
+CUSTOMER_COHORTS_SQL = silver_ctes(DEFAULT_AS_OF, ["orders"]) + """,
+m AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, order_id, total_amount
+      FROM silver_orders WHERE order_date IS NOT NULL AND customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(order_month) AS cohort_month FROM m GROUP BY 1)
+SELECT c.cohort_month, m.order_month,
+       CAST(date_diff('month', c.cohort_month, m.order_month) AS INTEGER) AS months_since_first,
+       count(DISTINCT m.customer_id) AS active_customers, count(m.order_id) AS total_orders,
+       sum(m.total_amount) AS total_revenue
+FROM m JOIN c USING (customer_id) GROUP BY 1, 2
+"""
+
+
 def daily_status_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per calendar day and status."""
     s = _silver(spark, folder, ["orders"])

@@ -99,10 +99,13 @@ class Duplicates(Check):
     position ``(landed_file, landed_row)`` does); "first" is the least
     position, compared as bytes for text. Only rows alive at this check take
     part, so a row rejected earlier (e.g. for a NULL id) never counts as first.
+    With ``keep_last`` the greatest position is kept instead (latest landed
+    version wins).
     """
 
     key_columns: tuple[str, ...]
     order: tuple[str, ...] = LANDING_ORDER
+    keep_last: bool = False
     name: str = "duplicates"
 
     def reason(self, df: DataFrame) -> str:
@@ -116,7 +119,7 @@ class Duplicates(Check):
             df.where(alive)
             .select(*keys, F.struct(*[F.col(c) for c in self.order]).alias(f"{out}_pos"))
             .groupBy(*[f"{out}_k{i}" for i in range(len(self.key_columns))])
-            .agg(F.min(f"{out}_pos").alias(f"{out}_pos"))
+            .agg((F.max if self.keep_last else F.min)(f"{out}_pos").alias(f"{out}_pos"))
             .select(
                 *[F.col(f"{out}_pos.{c}").alias(p) for c, p in zip(self.order, pos_names)],
                 F.lit(True).alias(f"{out}_first"),
@@ -312,7 +315,9 @@ def tag_rejects(
     )
 
 
-def first_rows(df: DataFrame, key_columns: Sequence[str], order: Sequence[str] = LANDING_ORDER) -> DataFrame:
+def first_rows(
+    df: DataFrame, key_columns: Sequence[str], order: Sequence[str] = LANDING_ORDER, keep_last: bool = False
+) -> DataFrame:
     """One row per non-missing key: the row with the least ``order`` position.
 
     The kept side of ``annotate(df, [NullIds(k), Duplicates((k,))])`` in one
@@ -324,7 +329,7 @@ def first_rows(df: DataFrame, key_columns: Sequence[str], order: Sequence[str] =
     return (
         df.where(not_missing)
         .groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(key_columns)])
-        .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("__row"))
+        .agg((F.max_by if keep_last else F.min_by)(F.struct(*cols), F.struct(*order)).alias("__row"))
         .select(*[F.col(f"__row.{c}").alias(c) for c in cols])
     )
 

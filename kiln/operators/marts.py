@@ -184,6 +184,44 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def channel_revenue(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per (calendar month, sales channel as stored); NULL channel is a group."""
+    return _order_measures(orders, month_start("order_date").alias("month"), "channel").select(
+        "month", "channel", "total_orders", "total_revenue",
+        mean_of(F.col("total_revenue"), F.col("_amounts")).alias("avg_order_value"),
+    )
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first dated order, followed month by month.
+
+    One row per (cohort month, order month) with active customers (distinct
+    customers ordering that month), orders and revenue. Orders are first
+    reduced to one row per (customer, month), so a customer with very many
+    orders is combined map-side before the cohort join, which then sees one
+    row per customer and month.
+    """
+    dated = orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+    per_month = dated.groupBy("customer_id", month_start("order_date").alias("order_month")).agg(
+        F.count("order_id").alias("n"), F.sum("total_amount").alias("rev")
+    )
+    cohort = per_month.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    return (
+        per_month.join(cohort, "customer_id")
+        .groupBy("cohort_month", "order_month")
+        .agg(
+            F.count("customer_id").alias("active_customers"),
+            F.sum("n").alias("total_orders"),
+            F.sum("rev").alias("total_revenue"),
+        )
+        .select(
+            "cohort_month", "order_month",
+            F.months_between("order_month", "cohort_month").cast("int").alias("months_since_first"),
+            "active_customers", "total_orders", "total_revenue",
+        )
+    )
+
+
 def daily_status_revenue(orders: DataFrame) -> DataFrame:
     """Orders and revenue per (calendar day, status as stored)."""
     return orders.groupBy(calendar_day("order_date").alias("order_day"), "status").agg(

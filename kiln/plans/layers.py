@@ -104,9 +104,12 @@ def run_bronze(
     landed: Mapping[str, DataFrame | None],
     store: LayerStore,
     run_at: _dt.datetime | None = None,
+    keep_last: bool = False,
 ) -> DataFrame:
     """Per landed table: reject missing ids, then later rows of an id; write bronze and quarantine.
 
+    With ``keep_last`` the latest landed row of an id is kept instead of the first.
+
     Tables that are absent or have no landed rows are skipped. The bronze
     quarantine is appended (one folder per run), never cleared. Returns one
     report row per processed table.
@@ -117,7 +120,7 @@ def run_bronze(
         df = landed.get(table)
         if df is None or df.isEmpty():
             return None
-        checks = retail.bronze_checks(table)
+        checks = retail.bronze_checks(table, keep_last)
         named, counts = _check_table(store, BRONZE, table, df, checks, run_at, append_quarantine=True)
         by_name = {name: counts.get(reason, 0) for name, reason in named}
         kept = counts.get(None, 0)

@@ -76,10 +76,14 @@ def landed_schema(table: str) -> T.StructType:
     return T.StructType(list(SOURCE_SCHEMAS[table].fields) + LANDING_FIELDS)
 
 
-def bronze_checks(table: str) -> list[Check]:
-    """Bronze rules: missing id first, then later rows of an id in landing order."""
+def bronze_checks(table: str, keep_last: bool = False) -> list[Check]:
+    """Bronze rules: missing id first, then every row of an id but the first in landing order.
+
+    ``keep_last`` keeps the latest landed row of an id instead, so updates
+    landed later replace earlier versions.
+    """
     id_col = ID_COLUMNS[table]
-    return [NullIds(id_col), Duplicates((id_col,))]
+    return [NullIds(id_col), Duplicates((id_col,), keep_last=keep_last)]
 
 
 @dataclass(frozen=True)

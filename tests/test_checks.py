@@ -118,6 +118,16 @@ def test_nan_is_missing_but_empty_text_is_not(spark):
     assert counts(df.where(F.col("x") == 1.0), [RequiredFields(("x", "s"))]) == (1, 0)
 
 
+def test_keep_last_keeps_the_latest_landed_row(spark):
+    rows = [(7, 1, 1.0, "v1", "t/load=1/a.parquet", 0), (7, 1, 2.0, "v2", "t/load=2/a.parquet", 0), (8, 1, 3.0, "only", "t/load=1/a.parquet", 1)]
+    df = spark.createDataFrame(rows, ORDERS)
+    good, bad = good_bad(df, retail.bronze_checks("orders", keep_last=True))
+    assert sorted(r.status for r in good.collect()) == ["only", "v2"]
+    assert [r.status for r in bad.collect()] == ["v1"]
+    kept = first_rows(df, ["order_id"], keep_last=True)
+    assert sorted(r.status for r in kept.collect()) == ["only", "v2"]
+
+
 def test_first_rows_matches_annotate(spark):
     df = orders(spark, [3, 1, None, 3, 2, 1])
     kept = first_rows(df, ["order_id"])
