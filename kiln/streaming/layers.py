@@ -53,7 +53,16 @@ class AlreadyKept(Check):
         return f"DUPLICATE on {py_list_text([self.key])}"
 
     def flag(self, df: DataFrame, alive: Column, out: str) -> DataFrame:
-        keys = self.kept.select(F.col(self.key).alias(f"{out}_k")).distinct().withColumn(f"{out}_hit", F.lit(True))
+        # Only kept ids that occur in this micro-batch matter: the semi join
+        # against the micro-batch's distinct ids (small, broadcast when AQE
+        # sees it is) filters the kept table while it is scanned.
+        arriving = df.select(F.col(self.key).alias(f"{out}_k")).where(F.col(f"{out}_k").isNotNull()).distinct()
+        keys = (
+            self.kept.select(F.col(self.key).alias(f"{out}_k"))
+            .join(arriving, f"{out}_k", "left_semi")
+            .distinct()
+            .withColumn(f"{out}_hit", F.lit(True))
+        )
         joined = df.join(keys, F.col(self.key) == F.col(f"{out}_k"), "left")
         return joined.select(*[F.col(c) for c in df.columns], (alive & F.col(f"{out}_hit").isNotNull()).alias(out))
 
