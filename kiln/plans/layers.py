@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,31 +58,28 @@ def _check_table(
     run_at: _dt.datetime,
     append_quarantine: bool,
 ) -> tuple[list[tuple[str, str]], dict[str | None, int]]:
-    """Annotate once, write kept rows and rejects, and count rows per reason while writing.
+    """Annotate once, write kept rows and rejects, and count what was written.
 
-    The counts are observed on the annotated rows during the first write, so
-    they cost no extra pass.
+    The annotated rows are persisted so both writes share one computation.
+    Counts come from the written tables (row counts from Parquet footers,
+    reasons from the rejects just written), so they stay exact even when a
+    lost executor makes Spark recompute part of the run.
     """
     named = reasons_of(rows, checks)
-    annotated = annotate(rows, checks)
-    obs = Observation(f"{layer}_{table}_{stamp_of(run_at)}")
-    metrics = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col(REASON).isNull()).alias("kept")]
-    metrics += [F.count_if(F.col(REASON) == F.lit(r)).alias(f"r{i}") for i, (_, r) in enumerate(named)]
-    annotated = annotated.observe(obs, *metrics).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = annotate(rows, checks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = split(annotated)
         store.write_table(layer, table, good)
         rejects = tag_rejects(bad, table, layer.upper(), run_at)
         if append_quarantine:
-            store.append_quarantine(layer, table, rejects, stamp_of(run_at))
+            written = store.append_quarantine(layer, table, rejects, stamp_of(run_at))
         else:
-            store.replace_quarantine(layer, table, rejects)
-        m = obs.get
+            written = store.replace_quarantine(layer, table, rejects)
     finally:
         annotated.unpersist()
-    counts: dict[str | None, int] = {None: int(m["kept"])}
-    for i, (_, r) in enumerate(named):
-        counts[r] = counts.get(r, 0) + int(m[f"r{i}"])
+    counts: dict[str | None, int] = {None: store.table(layer, table).count()}
+    for r in store.spark.read.parquet(written).groupBy(REASON).count().collect():
+        counts[r[REASON]] = r["count"]
     return named, counts
 
 
@@ -218,9 +215,8 @@ def run_gold(spark: SparkSession, store: LayerStore, ordered: bool = False) -> D
     def one(name):
         df = built[name]
         out = marts.sorted_mart(name, df) if ordered else df
-        obs = Observation(f"gold_{name}")
-        store.write_table(GOLD, name, out.observe(obs, F.count(F.lit(1)).alias("rows")))
-        return (name, int(obs.get["rows"]))
+        store.write_table(GOLD, name, out)
+        return (name, store.table(GOLD, name).count())
 
     rows = in_parallel(one, list(built))
     return spark.createDataFrame(rows, "mart_name string, row_count bigint")

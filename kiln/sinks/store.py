@@ -62,15 +62,17 @@ class LayerStore:
     def quarantine_path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/quarantine/{table}"
 
-    def append_quarantine(self, layer: str, table: str, rejects: DataFrame, run_stamp: str) -> None:
-        """Add one run's rejects of ``table``; a retried run replaces its own folder."""
-        rejects.write.format(self.fmt).mode("overwrite").save(
-            f"{self.quarantine_path(layer, table)}/run={run_stamp}"
-        )
-
-    def replace_quarantine(self, layer: str, table: str, rejects: DataFrame) -> None:
-        """Replace every earlier run's rejects of ``table`` with this run's."""
-        rejects.write.format(self.fmt).mode("overwrite").save(self.quarantine_path(layer, table))
+    def append_quarantine(self, layer: str, table: str, rejects: DataFrame, run_stamp: str) -> str:
+        """Add one run's rejects of ``table``; a retried run replaces its own folder. Returns that folder."""
+        path = f"{self.quarantine_path(layer, table)}/run={run_stamp}"
+        rejects.write.format(self.fmt).mode("overwrite").save(path)
+        return path
+
+    def replace_quarantine(self, layer: str, table: str, rejects: DataFrame) -> str:
+        """Replace every earlier run's rejects of ``table`` with this run's. Returns the folder."""
+        path = self.quarantine_path(layer, table)
+        rejects.write.format(self.fmt).mode("overwrite").save(path)
+        return path
 
     def read_quarantine_of(self, layer: str, table: str) -> DataFrame | None:
         try:

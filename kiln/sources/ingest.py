@@ -22,7 +22,7 @@ import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,18 +111,16 @@ def load_table(
 ) -> tuple[int, object]:
     """Write one table's selected rows as the batch ``load=<stamp>``; return ``(rows, new mark)``.
 
-    The row count and greatest ``updated_at`` are observed while the batch is
-    written, so the source is read once.
+    The row count and greatest ``updated_at`` are read back from the written
+    batch (one column and the file footers), so they describe exactly what
+    landed even if parts of the write were retried.
     """
-    obs = Observation(f"load_{table}_{stamp}")
-    selected = select_changed(source, mark, updated_col).observe(
-        obs, F.count(F.lit(1)).alias("rows"), F.max(updated_col).alias("max_updated")
-    )
-    selected.write.mode("overwrite").parquet(batch_path(landing_root, table, stamp))
-    metrics = obs.get
-    rows = int(metrics.get("rows", 0) or 0)
-    newest = metrics.get("max_updated")
-    return rows, (newest if newest is not None else mark)
+    path = batch_path(landing_root, table, stamp)
+    select_changed(source, mark, updated_col).write.mode("overwrite").parquet(path)
+    written = source.sparkSession.read.schema(source.schema).parquet(path)
+    got = written.agg(F.count(F.lit(1)).alias("rows"), F.max(updated_col).alias("max_updated")).first()
+    newest = got["max_updated"]
+    return int(got["rows"]), (newest if newest is not None else mark)
 
 
 def run_load(
