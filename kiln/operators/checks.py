@@ -195,11 +195,14 @@ class NoFutureDates(Check):
     """Reject rows with any listed date later than ``as_of`` (UTC wall time).
 
     NULL passes and exactly ``as_of`` passes. Text that is not a timestamp
-    raises (ANSI mode) instead of being quarantined. Absent fields are ignored.
+    raises (ANSI mode) and fails the run, unless ``reject_unparseable`` is set:
+    then such a row is rejected with this check's reason. Absent fields are
+    ignored.
     """
 
     fields: tuple[str, ...]
     as_of: object = None
+    reject_unparseable: bool = False
     name: str = "future_dates"
 
     def present(self, df: DataFrame) -> list[str]:
@@ -215,10 +218,14 @@ class NoFutureDates(Check):
         if self.as_of is None:
             raise ValueError("NoFutureDates needs an as_of time, fixed once per run")
         limit = ntz_literal(self.as_of)
-        return functools.reduce(
-            operator.or_,
-            [F.coalesce(as_utc_wall_time(df, f) > limit, F.lit(False)) for f in self.present(df)],
-        )
+        preds = []
+        for f in self.present(df):
+            if self.reject_unparseable and isinstance(df.schema[f].dataType, T.StringType):
+                parsed = F.try_to_timestamp(F.col(f)).cast(T.TimestampNTZType())
+                preds.append(F.col(f).isNotNull() & F.coalesce(parsed > limit, F.lit(True)))
+            else:
+                preds.append(F.coalesce(as_utc_wall_time(df, f) > limit, F.lit(False)))
+        return functools.reduce(operator.or_, preds)
 
 
 @dataclass(frozen=True)

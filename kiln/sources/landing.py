@@ -18,6 +18,7 @@ Both are plain Parquet scans: filters and column pruning reach the reader.
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 
 from pyspark.errors import AnalysisException
@@ -47,8 +48,9 @@ def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
 def _data_files(spark: SparkSession, folder: str) -> list[str]:
     """Non-empty data files under ``folder`` (any depth); markers and zero-byte files left out.
 
-    Only file names and sizes are listed (the ``content`` column is never
-    read). Returns [] when the folder does not exist.
+    Spark's file index skips ``_``/``.`` files, and an empty file has no
+    split, so neither appears. Only names and sizes are listed (the
+    ``content`` column is never read). Returns [] when the folder does not exist.
     """
     try:
         listing = (
@@ -67,24 +69,26 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
 
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """The landing folder listing as a table: ``file_path`` (relative to ``root``), ``table_name``,
-    ``size_bytes``, ``modified_at``; marker and zero-byte files included.
+    ``size_bytes``, ``modified_at`` (UTC wall time); marker and zero-byte files included.
 
-    Only names, sizes and times are listed; file contents are never read.
+    Spark's file index leaves out empty and ``_``-prefixed files, so the
+    folder is listed through Arrow's filesystem layer (local, HDFS and object
+    store URIs), names, sizes and times only, as Spark's own driver-side file
+    listing does; no file is opened.
     """
-    root = root.rstrip("/")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("ignoreMissingFiles", "true")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    rel = F.regexp_extract(F.col("path"), r".*?/" + re.escape(root.rsplit("/", 1)[-1]) + r"/(.*)$", 1)
-    return listing.select(
-        rel.alias("file_path"),
-        F.regexp_extract(rel, r"^([^/]*)/", 1).alias("table_name"),
-        F.col("length").cast(T.LongType()).alias("size_bytes"),
-        F.col("modificationTime").cast(T.TimestampNTZType()).alias("modified_at"),
+    from pyarrow import fs as pafs
+
+    filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+    base = base.rstrip("/")
+    rows = []
+    for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
+        if info.type != pafs.FileType.File:
+            continue
+        rel = info.path[len(base) + 1 :]
+        mtime = info.mtime.astimezone(_dt.timezone.utc).replace(tzinfo=None) if info.mtime else None
+        rows.append((rel, rel.split("/", 1)[0], int(info.size or 0), mtime))
+    return spark.createDataFrame(
+        rows, "file_path string, table_name string, size_bytes bigint, modified_at timestamp_ntz"
     )
 
 

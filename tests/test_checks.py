@@ -214,6 +214,15 @@ def test_future_dates_from_text_and_junk_raises(spark):
         annotate(junk, [NoFutureDates(("order_date",), as_of)]).collect()
 
 
+def test_future_dates_can_quarantine_unparseable_text(spark):
+    # made-up dates for the test, one of them not a date at all
+    df = spark.createDataFrame([("2020-01-01",), ("junk",), (None,), ("2099-01-01",)], "order_date string")
+    check = NoFutureDates(("order_date",), dt.datetime(2025, 1, 1), reject_unparseable=True)
+    good, bad = good_bad(df, [check])
+    assert sorted(r.order_date for r in bad.collect()) == ["2099-01-01", "junk"]
+    assert good.count() == 2
+
+
 def test_referential_integrity(spark):
     parent = spark.createDataFrame([(1,), (2,), (3,), (3,), (None,)], "customer_id bigint")
     child = spark.createDataFrame([(10, 1), (11, 999), (12, None), (13, 3)], "order_id bigint, customer_id bigint")

@@ -12,7 +12,7 @@ from kiln.operators.upsert import CurrentTable, merge_latest
 from kiln.plans import layers
 from kiln.sinks.store import LayerStore
 from kiln.sources import ingest
-from kiln.sources.landing import read_by_name, scan_landing
+from kiln.sources.landing import list_landing_files, read_by_name, scan_landing
 
 
 def _write(df, path):
@@ -129,3 +129,25 @@ def test_current_table_merge_laws(spark, data_dir, scratch_dir):
     assert sorted(table.read().collect()) == sorted(one_pass.collect())
     table.merge(orders.where(b.isin(chunks[1])))
     assert sorted(table.read().collect()) == sorted(one_pass.collect())
+
+
+def test_list_landing_files_reports_every_file(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "landing")
+    _write(spark.createDataFrame([(1,)], "category_id bigint"), f"{root}/categories/load=20240201T020000Z")
+    marker = f"{root}/customers/load=20240202T020000Z"
+    os.makedirs(marker, exist_ok=True)
+    open(os.path.join(marker, "_SUCCESS"), "wb").close()
+    rows = list_landing_files(spark, root).collect()
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append(r)
+    assert {r.size_bytes > 0 for r in by_table["categories"] if r.file_path.endswith(".parquet")} == {True}
+    assert [r.size_bytes for r in by_table["customers"]] == [0]
+    assert all(r.file_path.split("/")[0] == r.table_name for r in rows)
+
+
+def test_layer_tables_resolve_in_sql(spark, scratch_dir):
+    store = LayerStore(spark, scratch_dir)
+    store.write_table("gold", "daily_revenue", spark.createDataFrame([(1,)], "total_orders bigint"))
+    store.register("gold", ["daily_revenue", "orders_by_status"])
+    assert spark.sql("SELECT sum(total_orders) AS n FROM gold.daily_revenue").first().n == 1
