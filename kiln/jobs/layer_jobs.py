@@ -83,12 +83,20 @@ BRONZE_ORDER_ITEMS_SQL = f"WITH {bronze_cte('order_items')} SELECT * FROM bronze
 # -- silver tables --------------------------------------------------------
 
 def silver_table(spark: SparkSession, folder: str, table: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run bronze on a table and its parent, then silver on the table; return ``silver.<table>``."""
+    """Run bronze, then silver on one table; return ``silver.<table>``.
+
+    The orphan rule needs only the bronze parent's key set, which is the
+    landed parent's distinct non-null ids (bronze keeps one row per id), so
+    the parent is looked up in its landed table rather than re-run through
+    bronze.
+    """
     ref = retail.SILVER_RULES[table].ref_table
     needed = [t for t in retail.TABLES if t in {table, ref}]
+    landed = landed_tables(spark, folder, needed)
     store = fresh_store(spark, f"silver-{table}")
-    layers.run_bronze(spark, landed_tables(spark, folder, needed), store)
-    layers.run_silver(spark, store, as_of, tables=[table])
+    layers.run_bronze(spark, {table: landed[table]}, store)
+    parents = {ref: landed[ref]} if ref else None
+    layers.run_silver(spark, store, as_of, tables=[table], parents=parents)
     return store.table(layers.SILVER, table)
 
 

@@ -159,13 +159,15 @@ def run_silver(
     parents_from: str = BRONZE,
     tables=retail.TABLES,
     rules: Mapping[str, retail.SilverRules] | None = None,
+    parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Apply the configured rules to each bronze table; write silver and a fresh quarantine.
 
     Parents of the orphan rule come from bronze (``parents_from='bronze'``,
     so a rejection does not cascade) or from this run's silver tables
-    (``'silver'``, processed parents first). A table whose bronze table is
-    absent is skipped and its old silver quarantine cleared.
+    (``'silver'``, processed parents first). ``parents`` supplies parent
+    tables directly instead (only their key column is read). A table whose
+    bronze table is absent is skipped.
     """
     run_at = run_at or utc_now()
     rules = dict(rules or retail.SILVER_RULES)
@@ -174,12 +176,14 @@ def run_silver(
         bronze = store.read_table(BRONZE, table)
         if bronze is None:
             return None
-        parents = {}
+        found = {}
         if r.ref_table:
-            parent = store.read_table(parents_from, r.ref_table)
+            parent = (parents or {}).get(r.ref_table)
+            if parent is None:
+                parent = store.read_table(parents_from, r.ref_table)
             if parent is not None:
-                parents[r.ref_table] = parent
-        checks = retail.silver_checks(table, as_of, parents, r)
+                found[r.ref_table] = parent
+        checks = retail.silver_checks(table, as_of, found, r)
         named, counts = _check_table(store, SILVER, table, bronze, checks, run_at, append_quarantine=False)
         by_name = {name: counts.get(reason, 0) for name, reason in named}
         configured = retail.configured_silver_checks(table, r)
