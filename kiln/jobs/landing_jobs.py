@@ -45,6 +45,22 @@ FROM landing_files GROUP BY table_name
 """
 
 
+def landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source table, consecutive landing batches more than a day apart (missed daily loads)."""
+    return profiling.landing_gaps(spark.read.parquet(f"{folder.rstrip('/')}/landing_files.parquet"))
+
+
+LANDING_GAPS_SQL = """
+WITH b AS (
+  SELECT DISTINCT table_name,
+         strptime(regexp_extract(file_path, 'load=([0-9]{8}T[0-9]{6}Z)', 1), '%Y%m%dT%H%M%SZ') AS batch_at
+  FROM landing_files WHERE regexp_matches(file_path, 'load=[0-9]{8}T[0-9]{6}Z')),
+p AS (SELECT table_name, batch_at, lag(batch_at) OVER (PARTITION BY table_name ORDER BY batch_at) AS previous_batch_at FROM b)
+SELECT table_name, previous_batch_at, batch_at, date_diff('microsecond', previous_batch_at, batch_at) / 3600000000.0 AS gap_hours
+FROM p WHERE date_diff('microsecond', previous_batch_at, batch_at) > 24 * 3600000000
+"""
+
+
 def landing_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed table: rows, latest landing and update times, rows landed over 48 hours late."""
     landed = landed_tables(spark, folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SOURCE_EXCLUDED = ("landed_file", "landed_row", "landed_at")
@@ -26,6 +26,28 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
+def landing_gaps(files: DataFrame, max_gap_hours: int = 24) -> DataFrame:
+    """Consecutive landing batches of a table further apart than ``max_gap_hours``: missed loads.
+
+    A batch is a ``load=<YYYYMMDDTHHMMSSZ>`` folder of the listing (data,
+    empty and marker files alike: a run that found nothing still counts).
+    Batches are reduced to one row per (table, batch) before the running
+    comparison, which is partitioned by table and so holds one row per batch.
+    """
+    stamp = F.regexp_extract(F.col("file_path"), r"load=(\d{8}T\d{6}Z)", 1)
+    batches = (
+        files.select("table_name", F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss'Z'")).alias("batch_at"))
+        .where(F.col("batch_at").isNotNull())
+        .distinct()
+    )
+    w = Window.partitionBy("table_name").orderBy("batch_at")
+    with_prev = batches.select("table_name", "batch_at", F.lag("batch_at").over(w).alias("previous_batch_at"))
+    hours = (F.unix_micros(F.col("batch_at").cast("timestamp")) - F.unix_micros(F.col("previous_batch_at").cast("timestamp"))) / F.lit(3_600_000_000)
+    return with_prev.where(hours > max_gap_hours).select(
+        "table_name", "previous_batch_at", "batch_at", hours.cast("double").alias("gap_hours")
+    )
+
+
 def freshness(landed: DataFrame, table: str, late_after_hours: int = 48) -> DataFrame:
     """One row: rows, latest landed_at and updated_at, and rows landed more than the lag after their update."""
     late = F.col("landed_at") > F.col("updated_at") + F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
