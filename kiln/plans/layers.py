@@ -58,12 +58,11 @@ def _check_table(
     run_at: _dt.datetime,
     append_quarantine: bool,
 ) -> tuple[list[tuple[str, str]], dict[str | None, int]]:
-    """Annotate once, write kept rows and rejects, and count what was written.
+    """Annotate once, write kept rows and rejects, and count rows per reason.
 
-    The annotated rows are persisted so both writes share one computation.
-    Counts come from the written tables (row counts from Parquet footers,
-    reasons from the rejects just written), so they stay exact even when a
-    lost executor makes Spark recompute part of the run.
+    The annotated rows are persisted so both writes and the count share one
+    computation. Every check is deterministic, so if a lost executor's cached
+    blocks are recomputed they come back identical and the counts stay exact.
     """
     named = reasons_of(rows, checks)
     annotated = annotate(rows, checks).persist(StorageLevel.MEMORY_AND_DISK)
@@ -72,14 +71,13 @@ def _check_table(
         store.write_table(layer, table, good)
         rejects = tag_rejects(bad, table, layer.upper(), run_at)
         if append_quarantine:
-            written = store.append_quarantine(layer, table, rejects, stamp_of(run_at))
+            store.append_quarantine(layer, table, rejects, stamp_of(run_at))
         else:
-            written = store.replace_quarantine(layer, table, rejects)
+            store.replace_quarantine(layer, table, rejects)
+        counts = reason_counts(annotated)
     finally:
         annotated.unpersist()
-    counts: dict[str | None, int] = {None: store.table(layer, table).count()}
-    for r in store.spark.read.parquet(written).groupBy(REASON).count().collect():
-        counts[r[REASON]] = r["count"]
+    counts.setdefault(None, 0)
     return named, counts
 
 
@@ -231,25 +229,18 @@ def run_gold(spark: SparkSession, store: LayerStore, ordered: bool = False) -> D
 def layer_row_counts(spark: SparkSession, store: LayerStore, layers=(BRONZE, SILVER, GOLD)) -> DataFrame:
     """Rows of every written table per layer; bronze and silver also report 'quarantine'.
 
-    All tables are counted in one job (Parquet row counts come from file
-    footers), not one job per table.
+    Row counts of Parquet come from file footers; the tables are counted
+    concurrently.
     """
-    parts = []
+    items = []
     for layer in layers:
         names = list(marts.MART_ORDER) if layer == GOLD else list(retail.TABLES)
-        for t in names:
-            df = store.read_table(layer, t)
-            if df is not None:
-                parts.append(df.select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name")))
+        items += [(layer, t, store.path(layer, t)) for t in names]
         if layer != GOLD:
-            q = store.read_quarantine(layer, retail.TABLES)
-            if q is not None:
-                parts.append(q.select(F.lit(layer).alias("layer"), F.lit("quarantine").alias("table_name")))
-    if not parts:
-        return spark.createDataFrame([], "layer string, table_name string, row_count bigint")
-    union = reduce(lambda a, b: a.unionByName(b), parts)
-    rows = union.groupBy("layer", "table_name").agg(F.count(F.lit(1)).alias("row_count")).collect()
-    return spark.createDataFrame([tuple(r) for r in rows], "layer string, table_name string, row_count bigint")
+            items += [(layer, "quarantine", f"{store.root}/{layer}/quarantine")]
+    counted = in_parallel(lambda item: store.count_rows(item[2]), items)
+    rows = [(layer, t, n) for (layer, t, _), n in zip(items, counted) if n is not None]
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
 def run_all(

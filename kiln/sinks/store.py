@@ -121,6 +121,15 @@ class LayerStore:
             self.spark.sql(f"CREATE TABLE {layer}.{t} USING {self.fmt} LOCATION '{self.path(layer, t)}'")
 
     # -- reports ------------------------------------------------------------
+    def count_rows(self, path: str) -> int | None:
+        """Rows of every file under ``path`` (any depth), or None when nothing was written there."""
+        try:
+            return self.spark.read.format(self.fmt).option("recursiveFileLookup", "true").load(path).count()
+        except AnalysisException as exc:
+            if _absent(exc):
+                return None
+            raise
+
     def row_count(self, layer: str, table: str) -> int | None:
         df = self.read_table(layer, table)
         return None if df is None else df.count()
