@@ -113,26 +113,36 @@ def start_bronze_stream(
     Files must arrive in landing order across micro-batches (the copy job
     lands them so); within a micro-batch the landing position decides.
     """
-    id_col = retail.ID_COLUMNS[table]
-    bronze_path = store.path("bronze", table)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        earlier = _read_partitioned(spark, bronze_path)
-        if earlier is not None:
-            earlier = earlier.where(F.col(BATCH_COL) < batch_id)
-        checks = [NullIds(id_col), AlreadyKept(id_col, earlier), Duplicates((id_col,))]
-        annotated = annotate(batch_df, checks).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good, bad = split(annotated)
-            _write_batch(good, bronze_path, batch_id)
-            rejects = tag_rejects(bad, table, "BRONZE", utc_now())
-            store.append_quarantine("bronze", table, rejects, f"stream-{batch_id:010d}")
-        finally:
-            annotated.unpersist()
+        process_bronze_batch(spark, store, table, batch_df, batch_id)
 
     return _start(_file_stream(spark, source_dir, table, files_per_trigger), process, checkpoint, available_now)
 
 
+def process_bronze_batch(spark: SparkSession, store: LayerStore, table: str, batch_df: DataFrame, batch_id: int) -> None:
+    """Bronze for one micro-batch: reject missing ids, ids kept earlier, and later rows of an id.
+
+    Ids kept by micro-batches before ``batch_id`` count as kept; this
+    micro-batch's own folders are replaced, so running it again (a replay
+    after a failure) gives the same output.
+    """
+    id_col = retail.ID_COLUMNS[table]
+    bronze_path = store.path("bronze", table)
+    earlier = _read_partitioned(spark, bronze_path)
+    if earlier is not None:
+        earlier = earlier.where(F.col(BATCH_COL) < batch_id)
+    checks = [NullIds(id_col), AlreadyKept(id_col, earlier), Duplicates((id_col,))]
+    annotated = annotate(batch_df, checks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = split(annotated)
+        _write_batch(good, bronze_path, batch_id)
+        rejects = tag_rejects(bad, table, "BRONZE", utc_now())
+        store.append_quarantine("bronze", table, rejects, f"stream-{batch_id:010d}")
+    finally:
+        annotated.unpersist()
+
+
 def start_silver_stream(
     spark: SparkSession,
     source_dir: str,
