@@ -151,3 +151,25 @@ def test_layer_tables_resolve_in_sql(spark, scratch_dir):
     store.write_table("gold", "daily_revenue", spark.createDataFrame([(1,)], "total_orders bigint"))
     store.register("gold", ["daily_revenue", "orders_by_status"])
     assert spark.sql("SELECT sum(total_orders) AS n FROM gold.daily_revenue").first().n == 1
+
+
+def test_raw_landing_folder_through_all_layers(spark, data_dir, scratch_dir):
+    from kiln.plans import views
+    from kiln.sources.landing import scan_landing_area
+
+    landed = landed_tables(spark, os.path.join(data_dir, "sf0.001"))
+    root = os.path.join(scratch_dir, "landing")
+    for t, df in landed.items():
+        source = df.select(*[f.name for f in retail.SOURCE_SCHEMAS[t].fields])
+        _write(source, f"{root}/{t}/load=20240201T020000Z")
+    scanned = scan_landing_area(spark, root)
+    assert set(scanned) == set(retail.TABLES)
+    store = LayerStore(spark, os.path.join(scratch_dir, "lake"))
+    as_of = dt.datetime(2025, 7, 1)
+    counts = {(r.layer, r.table_name): r.row_count for r in layers.run_all(spark, scanned, store, as_of).collect()}
+    for t in retail.TABLES:
+        key = retail.ID_COLUMNS[t]
+        ids = landed[t].where(F.col(key).isNotNull()).select(key).distinct().count()
+        assert counts[("bronze", t)] == ids
+        assert counts[("silver", t)] == views.silver_view(scanned, t, as_of).count()
+    assert counts[("gold", "customer_revenue")] == counts[("silver", "customers")]
