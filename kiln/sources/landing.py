@@ -158,3 +158,21 @@ def read_by_name(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     column a file lacks reads as NULL, and columns no file has are NULL too.
     """
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def read_batches_by_name(spark: SparkSession, folders, schema: T.StructType) -> DataFrame:
+    """Landing batches whose column types drifted, read as one table with the declared types.
+
+    A single scan cannot read a column stored as ``bigint`` in one batch and
+    ``double`` in another. Each batch folder is read with its own stored
+    types, cast by column name to ``schema`` (columns a batch lacks become
+    NULL), and the batches are unioned. Use it for the batches that drifted;
+    a plain declared-schema scan is cheaper for the rest.
+    """
+    parts = [conform(spark.read.parquet(folder), schema) for folder in folders]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

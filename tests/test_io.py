@@ -173,3 +173,18 @@ def test_raw_landing_folder_through_all_layers(spark, data_dir, scratch_dir):
         assert counts[("bronze", t)] == ids
         assert counts[("silver", t)] == views.silver_view(scanned, t, as_of).count()
     assert counts[("gold", "customer_revenue")] == counts[("silver", "customers")]
+
+
+def test_batches_with_drifting_types_read_with_declared_types(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from kiln.sources.landing import read_batches_by_name
+
+    a, b = os.path.join(scratch_dir, "load=1"), os.path.join(scratch_dir, "load=2")
+    _write(spark.createDataFrame([(1, 3)], "product_id bigint, stock_qty bigint"), a)
+    _write(spark.createDataFrame([(2, 4.0, "x")], "product_id bigint, stock_qty double, product_name string"), b)
+    schema = T.StructType(
+        [T.StructField("product_id", T.LongType()), T.StructField("product_name", T.StringType()), T.StructField("stock_qty", T.IntegerType())]
+    )
+    rows = sorted(tuple(r) for r in read_batches_by_name(spark, [a, b], schema).collect())
+    assert rows == [(1, None, 3), (2, "x", 4)]
