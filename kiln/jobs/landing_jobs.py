@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kiln import retail
@@ -11,16 +9,14 @@ from kiln.jobs.common import fresh_store, landed_tables
 from kiln.jobs.sqltext import lit
 from kiln.operators import profiling
 from kiln.operators.upsert import CurrentTable
+from kiln.plans.layers import union_concurrently
 from kiln.sources.landing import landing_summary
 
 
-def _union(parts):
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed table read with its declared types: files read, rows read, first and last landing time."""
-    return landing_summary(landed_tables(spark, folder))
+    landed = landed_tables(spark, folder)
+    return union_concurrently(spark, [landing_summary({t: landed[t]}) for t in retail.TABLES])
 
 
 LANDING_SCAN_SQL = "\nUNION ALL\n".join(
@@ -64,7 +60,7 @@ FROM p WHERE date_diff('microsecond', previous_batch_at, batch_at) > 24 * 360000
 def landing_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed table: rows, latest landing and update times, rows landed over 48 hours late."""
     landed = landed_tables(spark, folder)
-    return _union([profiling.freshness(landed[t], t) for t in retail.TABLES])
+    return union_concurrently(spark, [profiling.freshness(landed[t], t) for t in retail.TABLES])
 
 
 LANDING_FRESHNESS_SQL = "\nUNION ALL\n".join(
@@ -78,7 +74,7 @@ LANDING_FRESHNESS_SQL = "\nUNION ALL\n".join(
 def repeated_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed table: rows, groups of rows with identical source values, and extra copies."""
     landed = landed_tables(spark, folder)
-    return _union([profiling.repeated_landings(landed[t], t) for t in retail.TABLES])
+    return union_concurrently(spark, [profiling.repeated_landings(landed[t], t) for t in retail.TABLES])
 
 
 def _repeated_sql(t: str) -> str:

@@ -354,7 +354,8 @@ def quarantine_reason_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS
     landed = landed_tables(spark, folder)
     parts = [_rejects(views.bronze_annotated(landed, t), t, "BRONZE") for t in retail.TABLES]
     parts += [_rejects(views.silver_annotated(landed, t, as_of), t, "SILVER") for t in retail.TABLES]
-    return _union(parts).groupBy("layer", "source_table", REASON).agg(F.count(F.lit(1)).alias("rows"))
+    counted = [p.groupBy("layer", "source_table", REASON).agg(F.count(F.lit(1)).alias("rows")) for p in parts]
+    return layers.union_concurrently(spark, counted)
 
 
 QUARANTINE_REASON_SUMMARY_SQL = silver_ctes(DEFAULT_AS_OF) + (
@@ -378,31 +379,32 @@ def quarantine_by_batch(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     """Per (source table, landing batch): landed rows, bronze rejects, silver rejects, kept rows.
 
     Bronze reasons cover every landed row and silver reasons every bronze
-    row, so one union of the two annotated sets and one aggregate give all
-    counts; no join back to the landed rows is needed.
+    row, so per table one union of the two annotated sets and one aggregate
+    give all counts, with no join back to the landed rows; the tables run as
+    concurrent jobs.
     """
     landed = landed_tables(spark, folder)
     parts = []
     for t in retail.TABLES:
         b = views.bronze_annotated(landed, t)
         s = views.silver_annotated(landed, t, as_of)
-        parts.append(
-            b.select(
-                F.lit(t).alias("source_table"), batch_of().alias("batch"), F.lit(1).alias("landed"),
-                F.col(REASON).isNotNull().cast("int").alias("b"), F.lit(0).alias("s"),
-            )
-        )
-        parts.append(
+        both = b.select(
+            F.lit(t).alias("source_table"), batch_of().alias("batch"), F.lit(1).alias("landed"),
+            F.col(REASON).isNotNull().cast("int").alias("b"), F.lit(0).alias("s"),
+        ).unionByName(
             s.select(
                 F.lit(t).alias("source_table"), batch_of().alias("batch"), F.lit(0).alias("landed"),
                 F.lit(0).alias("b"), F.col(REASON).isNotNull().cast("int").alias("s"),
             )
         )
-    agg = _union(parts).groupBy("source_table", "batch").agg(
-        F.sum("landed").cast("bigint").alias("landed_rows"),
-        F.sum("b").cast("bigint").alias("bronze_rejects"),
-        F.sum("s").cast("bigint").alias("silver_rejects"),
-    )
+        parts.append(
+            both.groupBy("source_table", "batch").agg(
+                F.sum("landed").cast("bigint").alias("landed_rows"),
+                F.sum("b").cast("bigint").alias("bronze_rejects"),
+                F.sum("s").cast("bigint").alias("silver_rejects"),
+            )
+        )
+    agg = layers.union_concurrently(spark, parts)
     return agg.select(
         "*", (F.col("landed_rows") - F.col("bronze_rejects") - F.col("silver_rejects")).alias("kept_rows")
     )

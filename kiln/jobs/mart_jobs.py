@@ -15,7 +15,7 @@ from kiln.jobs.common import DEFAULT_AS_OF, fresh_store, landed_tables
 from kiln.jobs.sqltext import mean, silver_ctes
 from kiln.operators import approx, marts
 from kiln.plans import views
-from kiln.plans.layers import GOLD
+from kiln.plans.layers import GOLD, union_concurrently
 
 
 # Silver columns the marts and reports read, per table.
@@ -250,7 +250,7 @@ FOREIGN_KEYS = (
 def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per silver link: child rows, NULL keys and keys missing from the silver parent."""
     s = _silver(spark, folder, list(retail.TABLES))
-    return marts.foreign_key_audit(s, FOREIGN_KEYS)
+    return union_concurrently(spark, [marts.foreign_key_audit(s, [link]) for link in FOREIGN_KEYS])
 
 
 FOREIGN_KEY_AUDIT_SQL = silver_ctes(DEFAULT_AS_OF) + "\nUNION ALL\n".join(

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from kiln import retail
 from kiln.operators import marts
 from kiln.operators.checks import REASON, annotate, reasons_of, split, tag_rejects
-from kiln.session import utc_now
+from kiln.session import shared_dir, utc_now
 from kiln.sinks.store import LayerStore
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -49,6 +49,20 @@ def in_parallel(fn, items, max_workers: int = 8) -> list:
         return list(pool.map(fn, items))
 
 
+def union_concurrently(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
+    """Union of small, independent results, each computed by its own concurrent job.
+
+    One plan over many independent branches runs them largely one after
+    another; separate jobs share the cluster. Each part is checkpointed to the
+    shared checkpoint folder (so its lineage is cut and a lost executor does
+    not recompute it) and the union reads the checkpoints. Meant for
+    aggregated reports, not for row-level data.
+    """
+    shared_dir(spark)
+    done = in_parallel(lambda df: df.checkpoint(eager=True), parts)
+    return reduce(lambda a, b: a.unionByName(b), done)
+
+
 def _check_table(
     store: LayerStore,
     layer: str,
