@@ -61,15 +61,14 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Also registers it as the checkpoint directory of the SparkContext so that
-    ``DataFrame.checkpoint()`` writes there.
+    When that is unset, a folder inside the session's warehouse
+    (``spark.sql.warehouse.dir``, the catalog's shared table storage) is
+    used instead. Also registers the folder as the SparkContext's checkpoint
+    directory so that ``DataFrame.checkpoint()`` writes there.
     """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder (HDFS, object store) "
-            "that all executors can reach"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/kiln-checkpoints"
     path = path.rstrip("/")
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
