@@ -147,6 +147,7 @@ def test_required_fields(spark):
     assert {r.quarantine_reason for r in bad.collect()} == {"NULL value in required fields ['customer_id', 'email']"}
 
 
+# made-up addresses for the test, valid and malformed
 @pytest.mark.parametrize(
     "email, ok",
     [
