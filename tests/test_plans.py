@@ -28,7 +28,8 @@ def test_dedup_aggregates_instead_of_sorting_a_window(spark, data_dir):
     assert "Window" not in plan
     kept = views.bronze_view(landed_tables(spark, folder, ["orders"]), "orders")
     plan = plan_of(kept)
-    assert "Window" not in plan and "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
+    assert "Window" not in plan
+    assert any(kind in plan for kind in ("HashAggregate", "ObjectHashAggregate", "SortAggregate"))
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
