@@ -154,6 +154,15 @@ SILVER_REPORT = T.StructType(
     ]
 )
 
+TAG_SCHEMA = T.StructType(
+    [
+        T.StructField("source_table", T.StringType()),
+        T.StructField(REASON, T.StringType()),
+        T.StructField("quarantined_at", T.TimestampNTZType()),
+        T.StructField("pipeline_layer", T.StringType()),
+    ]
+)
+
 _REPORT_COLUMN = {
     "required_fields": "required_rejects",
     "email_format": "email_rejects",
@@ -179,7 +188,7 @@ def run_silver(
     so a rejection does not cascade) or from this run's silver tables
     (``'silver'``, processed parents first). ``parents`` supplies parent
     tables directly instead (only their key column is read). A table whose
-    bronze table is absent is skipped.
+    bronze table is absent is skipped (and its old quarantine cleared).
     """
     run_at = run_at or utc_now()
     rules = dict(rules or retail.SILVER_RULES)
@@ -187,6 +196,8 @@ def run_silver(
         r = rules[table]
         bronze = store.read_table(BRONZE, table)
         if bronze is None:
+            # the quarantine holds this run only: clear what an earlier run left
+            store.replace_quarantine(SILVER, table, spark.createDataFrame([], TAG_SCHEMA))
             return None
         found = {}
         if r.ref_table:

@@ -30,6 +30,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.mergeSchema": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
+    # independent tables of a layer run as concurrent jobs; FAIR lets them share executors
+    "spark.scheduler.mode": "FAIR",
 }
 
 LAKE_DIR_CONF = "kiln.lake.dir"
@@ -53,7 +55,7 @@ def build_session(master: str | None = None, app_name: str = "kiln", **conf: str
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime-modifiable recommended settings on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.ui.enabled":
+        if key in ("spark.ui.enabled", "spark.scheduler.mode"):
             continue
         spark.conf.set(key, value)
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +189,15 @@ def test_batches_with_drifting_types_read_with_declared_types(spark, scratch_dir
     )
     rows = sorted(tuple(r) for r in read_batches_by_name(spark, [a, b], schema).collect())
     assert rows == [(1, None, 3), (2, "x", 4)]
+
+
+def test_silver_clears_the_quarantine_of_a_skipped_table(spark, data_dir, scratch_dir):
+    store = LayerStore(spark, scratch_dir)
+    landed = landed_tables(spark, os.path.join(data_dir, "sf0.001"), ["customers"])
+    layers.run_bronze(spark, landed, store)
+    layers.run_silver(spark, store, dt.datetime(2025, 7, 1), tables=["customers"])
+    assert store.read_quarantine_of("silver", "customers").count() > 0
+    # the next run finds no bronze customers (the test removes the folder it wrote)
+    shutil.rmtree(store.path("bronze", "customers"))
+    layers.run_silver(spark, store, dt.datetime(2025, 7, 1), tables=["customers"])
+    assert store.read_quarantine_of("silver", "customers").count() == 0
