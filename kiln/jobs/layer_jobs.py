@@ -10,7 +10,6 @@ lazy DataFrames and aggregate them without writing anything.
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,10 +25,6 @@ from kiln.session import utc_now
 _POS = ["landed_file", "landed_row"]
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def _record_id(tables) -> F.Column:
     """The row's own id after a union of several tables' rejects."""
     expr = None
@@ -138,9 +133,6 @@ SILVER_ORDER_ITEMS_SQL = _silver_sql("order_items")
 
 # -- quarantines ----------------------------------------------------------
 
-_QUARANTINE_COLS = ["source_table", "landed_file", "landed_row", "record_id", REASON, "pipeline_layer"]
-
-
 def bronze_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rows rejected by one bronze run over the five landed tables, read from the stored quarantine."""
     store = fresh_store(spark, "bronze-quarantine")
