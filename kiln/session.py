@@ -32,6 +32,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # independent tables of a layer run as concurrent jobs; FAIR lets them share executors
     "spark.scheduler.mode": "FAIR",
+    # remove a report part's checkpoint files once nothing refers to them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 LAKE_DIR_CONF = "kiln.lake.dir"
@@ -55,7 +57,7 @@ def build_session(master: str | None = None, app_name: str = "kiln", **conf: str
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime-modifiable recommended settings on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
-        if key in ("spark.ui.enabled", "spark.scheduler.mode"):
+        if key in ("spark.ui.enabled", "spark.scheduler.mode", "spark.cleaner.referenceTracking.cleanCheckpoints"):
             continue
         spark.conf.set(key, value)
 
