@@ -7,11 +7,11 @@ replaced if Spark replays that micro-batch after a failure. Together with the
 stream's checkpoint (which records which files each micro-batch read) this
 makes a restart neither lose nor duplicate rows.
 
-* Bronze keeps the first row of each id. State across micro-batches is the
-  bronze table itself: a micro-batch rejects ids kept by *earlier*
-  micro-batches (read with partition pruning on ``batch < id``, so a replayed
-  micro-batch never sees its own half-written output) and, among its own
-  rows, keeps the first in landing order.
+* Bronze keeps the first landed row of each id. State across micro-batches
+  is what earlier micro-batches wrote (read with partition pruning on
+  ``batch < id``, so a replayed micro-batch never sees its own half-written
+  output): kept rows, and positions of rows a late, earlier-landed file
+  displaced.
 * Silver applies the row rules and the orphan rule against a static parent.
 * The daily revenue total is a streaming aggregation whose running sums live
   in the checkpointed state store; each micro-batch replaces the result table.
@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kiln import retail
 from kiln.functions.values import calendar_day, mean_of
 from kiln.functions.values import py_list_text
-from kiln.operators.checks import Check, Duplicates, NullIds, annotate, split, tag_rejects
+from kiln.operators.checks import REASON, Check, Duplicates, NullIds, annotate, split, tag_rejects
 from kiln.sinks.store import LayerStore
 from kiln.session import utc_now
 
@@ -39,8 +39,8 @@ BATCH_COL = "batch"
 
 
 @dataclass(frozen=True)
-class AlreadyKept(Check):
-    """Reject rows whose key an earlier micro-batch already kept."""
+class KeptEarlier(Check):
+    """Reject rows whose id an earlier micro-batch kept at an earlier landing position."""
 
     key: str
     kept: DataFrame | None = field(default=None, compare=False, hash=False)
@@ -53,18 +53,11 @@ class AlreadyKept(Check):
         return f"DUPLICATE on {py_list_text([self.key])}"
 
     def flag(self, df: DataFrame, alive: Column, out: str) -> DataFrame:
-        # Only kept ids that occur in this micro-batch matter: the semi join
-        # against the micro-batch's distinct ids (small, broadcast when AQE
-        # sees it is) filters the kept table while it is scanned.
-        arriving = df.select(F.col(self.key).alias(f"{out}_k")).where(F.col(f"{out}_k").isNotNull()).distinct()
-        keys = (
-            self.kept.select(F.col(self.key).alias(f"{out}_k"))
-            .join(arriving, f"{out}_k", "left_semi")
-            .distinct()
-            .withColumn(f"{out}_hit", F.lit(True))
-        )
+        pos = F.struct("landed_file", "landed_row")
+        keys = self.kept.select(F.col(self.key).alias(f"{out}_k"), pos.alias(f"{out}_pos"))
         joined = df.join(keys, F.col(self.key) == F.col(f"{out}_k"), "left")
-        return joined.select(*[F.col(c) for c in df.columns], (alive & F.col(f"{out}_hit").isNotNull()).alias(out))
+        earlier = F.coalesce(F.col(f"{out}_pos") < pos, F.lit(False))
+        return joined.select(*[F.col(c) for c in df.columns], (alive & earlier).alias(out))
 
 
 def _read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
@@ -81,9 +74,24 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def streamed_table(spark: SparkSession, store: LayerStore, layer: str, table: str) -> DataFrame | None:
-    """A table written by a stream, without its micro-batch column."""
+    """A table written by a stream, without its micro-batch column.
+
+    Rows a later micro-batch displaced (an earlier-landed row of the same id
+    arrived late) are left out.
+    """
     df = _read_partitioned(spark, store.path(layer, table))
-    return None if df is None else df.drop(BATCH_COL)
+    if df is None:
+        return None
+    cols = df.columns
+    displaced = _read_partitioned(spark, _displaced_path(store, layer, table))
+    if displaced is not None:
+        positions = displaced.select("landed_file", "landed_row")
+        df = df.join(positions, ["landed_file", "landed_row"], "left_anti").select(*cols)
+    return df.drop(BATCH_COL)
+
+
+def _displaced_path(store: LayerStore, layer: str, table: str) -> str:
+    return f"{store.root}/{layer}/_displaced/{table}"
 
 
 def _file_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int | None) -> DataFrame:
@@ -110,8 +118,8 @@ def start_bronze_stream(
 ) -> StreamingQuery:
     """Stream landed files of ``table`` into bronze; rejects go to the bronze quarantine as they arrive.
 
-    Files must arrive in landing order across micro-batches (the copy job
-    lands them so); within a micro-batch the landing position decides.
+    The first landed row of every id is kept whatever order files arrive
+    in; see :func:`process_bronze_batch`.
     """
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
@@ -121,26 +129,48 @@ def start_bronze_stream(
 
 
 def process_bronze_batch(spark: SparkSession, store: LayerStore, table: str, batch_df: DataFrame, batch_id: int) -> None:
-    """Bronze for one micro-batch: reject missing ids, ids kept earlier, and later rows of an id.
-
-    Ids kept by micro-batches before ``batch_id`` count as kept; this
-    micro-batch's own folders are replaced, so running it again (a replay
-    after a failure) gives the same output.
+    """Bronze for one micro-batch: reject missing ids, later rows of an id, and ids kept earlier.
+
+    State is what micro-batches before ``batch_id`` wrote: their kept rows
+    minus the rows they displaced. A row whose id is already kept at an
+    earlier landing position is a duplicate. A row that lands *before* the
+    kept one (a late file) is kept instead, and the kept row is displaced: it
+    goes to the quarantine as a duplicate and its position is recorded, so
+    the bronze table keeps the first landed row of every id whatever order
+    files arrive in. Only this micro-batch's own folders are written (and
+    replaced if it is replayed), so a replay gives the same output.
     """
     id_col = retail.ID_COLUMNS[table]
     bronze_path = store.path("bronze", table)
-    earlier = _read_partitioned(spark, bronze_path)
-    if earlier is not None:
-        earlier = earlier.where(F.col(BATCH_COL) < batch_id)
-    checks = [NullIds(id_col), AlreadyKept(id_col, earlier), Duplicates((id_col,))]
+    displaced_path = _displaced_path(store, "bronze", table)
+    kept_before = None
+    claims = _read_partitioned(spark, bronze_path)
+    if claims is not None:
+        claims = claims.where(F.col(BATCH_COL) < batch_id).drop(BATCH_COL)
+        gone = _read_partitioned(spark, displaced_path)
+        if gone is not None:
+            gone = gone.where(F.col(BATCH_COL) < batch_id).select("landed_file", "landed_row")
+            claims = claims.join(gone, ["landed_file", "landed_row"], "left_anti").select(*batch_df.columns)
+        # only ids arriving now matter: the semi join narrows the kept rows as they are scanned
+        arriving = batch_df.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+        kept_before = claims.join(arriving, id_col, "left_semi")
+    checks = [NullIds(id_col), Duplicates((id_col,)), KeptEarlier(id_col, kept_before)]
     annotated = annotate(batch_df, checks).persist(StorageLevel.MEMORY_AND_DISK)
+    displaced = None
     try:
         good, bad = split(annotated)
         _write_batch(good, bronze_path, batch_id)
-        rejects = tag_rejects(bad, table, "BRONZE", utc_now())
-        store.append_quarantine("bronze", table, rejects, f"stream-{batch_id:010d}")
+        rejects = bad
+        if kept_before is not None:
+            displaced = kept_before.join(good.select(id_col), id_col, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            _write_batch(displaced.select("landed_file", "landed_row"), displaced_path, batch_id)
+            reason = KeptEarlier(id_col).reason(batch_df)
+            rejects = rejects.unionByName(displaced.withColumn(REASON, F.lit(reason)))
+        store.append_quarantine("bronze", table, tag_rejects(rejects, table, "BRONZE", utc_now()), f"stream-{batch_id:010d}")
     finally:
         annotated.unpersist()
+        if displaced is not None:
+            displaced.unpersist()
 
 
 def start_silver_stream(

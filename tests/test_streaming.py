@@ -38,6 +38,25 @@ def test_bronze_stream_restarts_keep_first_rows_once(spark, scratch_dir):
     assert reasons == ["DUPLICATE on ['order_item_id']", "DUPLICATE on ['order_item_id']", "NULL value in order_item_id"]
 
 
+def test_bronze_stream_keeps_the_first_landed_row_when_files_arrive_late(spark, scratch_dir):
+    src, ckpt = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "ckpt")
+    store = LayerStore(spark, os.path.join(scratch_dir, "lake"))
+    _drop(spark, [_item(0, 7, "order_items/load=2/a", 0), _item(0, 8, "order_items/load=2/a", 1)], src)
+    streams.start_bronze_stream(spark, src, "order_items", store, ckpt).awaitTermination()
+    # a file that landed earlier arrives late, carrying an earlier row of id 7
+    _drop(spark, [_item(1, 7, "order_items/load=1/a", 5)], src)
+    streams.start_bronze_stream(spark, src, "order_items", store, ckpt).awaitTermination()
+    _drop(spark, [_item(2, 7, "order_items/load=3/a", 0)], src)
+    streams.start_bronze_stream(spark, src, "order_items", store, ckpt).awaitTermination()
+    kept = streams.streamed_table(spark, store, "bronze", "order_items")
+    assert sorted((r.order_item_id, r.landed_file) for r in kept.collect()) == [
+        (7, "order_items/load=1/a"),
+        (8, "order_items/load=2/a"),
+    ]
+    q = spark.read.option("recursiveFileLookup", "true").parquet(store.quarantine_path("bronze", "order_items"))
+    assert sorted(r.landed_file for r in q.collect()) == ["order_items/load=2/a", "order_items/load=3/a"]
+
+
 def test_replayed_micro_batch_replaces_its_own_output(spark, scratch_dir):
     store = LayerStore(spark, os.path.join(scratch_dir, "lake"))
     src = os.path.join(scratch_dir, "in")
