@@ -430,9 +430,12 @@ def silver_cascade(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     landed = landed_tables(spark, folder)
     silver_customers_df = views.silver_view(landed, "customers", as_of)
     silver_orders_df = views.silver_view(landed, "orders", as_of, {"customers": silver_customers_df})
+    variants = (("orders", {"customers": silver_customers_df}), ("order_items", {"orders": silver_orders_df}))
+    counted = layers.in_parallel(
+        lambda v: layers.reason_counts(views.silver_annotated(landed, v[0], as_of, v[1])), variants
+    )
     rows = []
-    for t, parents in (("orders", {"customers": silver_customers_df}), ("order_items", {"orders": silver_orders_df})):
-        counts = layers.reason_counts(views.silver_annotated(landed, t, as_of, parents))
+    for (t, _), counts in zip(variants, counted):
         orphan = sum(n for r, n in counts.items() if r is not None and " not found in " in r)
         rows.append((t, counts.get(None, 0), orphan))
     return spark.createDataFrame(rows, "table_name string, silver_rows bigint, orphan_rejects bigint")
