@@ -79,7 +79,7 @@ def _check_table(
     blocks are recomputed they come back identical and the counts stay exact.
     """
     named = reasons_of(rows, checks)
-    annotated = annotate(rows, checks).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = annotate(rows, checks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         good, bad = split(annotated)
         store.write_table(layer, table, good)

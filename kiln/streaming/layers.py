@@ -155,14 +155,14 @@ def process_bronze_batch(spark: SparkSession, store: LayerStore, table: str, bat
         arriving = batch_df.select(id_col).where(F.col(id_col).isNotNull()).distinct()
         kept_before = claims.join(arriving, id_col, "left_semi")
     checks = [NullIds(id_col), Duplicates((id_col,)), KeptEarlier(id_col, kept_before)]
-    annotated = annotate(batch_df, checks).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = annotate(batch_df, checks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     displaced = None
     try:
         good, bad = split(annotated)
         _write_batch(good, bronze_path, batch_id)
         rejects = bad
         if kept_before is not None:
-            displaced = kept_before.join(good.select(id_col), id_col, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            displaced = kept_before.join(good.select(id_col), id_col, "left_semi").persist(StorageLevel.MEMORY_AND_DISK_DESER)
             _write_batch(displaced.select("landed_file", "landed_row"), displaced_path, batch_id)
             reason = KeptEarlier(id_col).reason(batch_df)
             rejects = rejects.unionByName(displaced.withColumn(REASON, F.lit(reason)))
@@ -191,7 +191,7 @@ def start_silver_stream(
     def process(batch_df: DataFrame, batch_id: int) -> None:
         nonlocal checks
         checks = checks or retail.silver_checks(table, as_of, parents)
-        annotated = annotate(batch_df, checks).persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = annotate(batch_df, checks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             good, bad = split(annotated)
             _write_batch(good, silver_path, batch_id)
