@@ -9,7 +9,7 @@ from kiln.jobs.common import fresh_store, landed_tables
 from kiln.jobs.sqltext import lit
 from kiln.operators import profiling
 from kiln.operators.upsert import CurrentTable
-from kiln.plans.layers import union_concurrently
+from kiln.plans.concurrent import union_concurrently
 from kiln.sources.landing import landing_summary
 
 

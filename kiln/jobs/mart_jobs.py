@@ -15,7 +15,8 @@ from kiln.jobs.common import DEFAULT_AS_OF, fresh_store, landed_tables
 from kiln.jobs.sqltext import mean, silver_ctes
 from kiln.operators import approx, marts
 from kiln.plans import views
-from kiln.plans.layers import GOLD, union_concurrently
+from kiln.plans.concurrent import union_concurrently
+from kiln.plans.layers import GOLD
 
 
 # Silver columns the marts and reports read, per table.

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +19,8 @@ from pyspark.sql import types as T
 from kiln import retail
 from kiln.operators import marts
 from kiln.operators.checks import REASON, annotate, reasons_of, split, tag_rejects
-from kiln.session import shared_dir, utc_now
+from kiln.plans.concurrent import in_parallel, union_concurrently
+from kiln.session import utc_now
 from kiln.sinks.store import LayerStore
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -36,33 +35,6 @@ def reason_counts(annotated: DataFrame) -> dict[str | None, int]:
     return {r[REASON]: r["n"] for r in annotated.groupBy(REASON).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def in_parallel(fn, items, max_workers: int = 8) -> list:
-    """``[fn(x) for x in items]`` with the Spark jobs of different items running concurrently.
-
-    Tables of a layer are independent, so their jobs can share the cluster
-    instead of queueing behind each other; results keep the input order.
-    """
-    items = list(items)
-    if len(items) <= 1:
-        return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
-        return list(pool.map(fn, items))
-
-
-def union_concurrently(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
-    """Union of small, independent results, each computed by its own concurrent job.
-
-    One plan over many independent branches runs them largely one after
-    another; separate jobs share the cluster. Each part is checkpointed to the
-    shared checkpoint folder (so its lineage is cut and a lost executor does
-    not recompute it) and the union reads the checkpoints. Meant for
-    aggregated reports, not for row-level data.
-    """
-    shared_dir(spark)
-    done = in_parallel(lambda df: df.checkpoint(eager=True), parts)
-    return reduce(lambda a, b: a.unionByName(b), done)
-
-
 def _check_table(
     store: LayerStore,
     layer: str,

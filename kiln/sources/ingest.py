@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.values import ntz_literal
+from kiln.plans.concurrent import in_parallel
 
 MARK_LOG_SCHEMA = T.StructType(
     [
@@ -48,7 +49,8 @@ class MarkStore:
     """High-water marks as an append-only log; a table's mark is its latest entry.
 
     Appending (never overwriting) means the log can be read while a run
-    stores a mark, and a failed run leaves earlier entries intact.
+    stores a mark, and a failed run leaves earlier entries intact. Each table
+    appends to its own sub-folder, so tables can load concurrently.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,23 +59,20 @@ class MarkStore:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MARK_LOG_SCHEMA).parquet(self.path)
+            return self.spark.read.schema(MARK_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
             raise
 
-    def _append(self, rows) -> None:
-        self.spark.createDataFrame(rows, MARK_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def _append(self, table: str, rows) -> None:
+        df = self.spark.createDataFrame(rows, MARK_LOG_SCHEMA).coalesce(1)
+        df.write.mode("append").parquet(f"{self.path}/{table}")
 
     def seed(self, marks: DataFrame) -> None:
         """Start the log from a table of ``(table_name, mark_at, updated_on)``; a NULL mark means never loaded."""
-        rows = [
-            (r["table_name"], None, r["mark_at"], None, None, r["updated_on"])
-            for r in marks.select("table_name", "mark_at", "updated_on").collect()
-        ]
-        if rows:
-            self._append(rows)
+        for r in marks.select("table_name", "mark_at", "updated_on").collect():
+            self._append(r["table_name"], [(r["table_name"], None, r["mark_at"], None, None, r["updated_on"])])
 
     def entries(self) -> dict[str, dict]:
         """Latest entry per table (a handful of rows: one per table and run)."""
@@ -87,7 +86,7 @@ class MarkStore:
 
     def store(self, table: str, previous, mark, rows_loaded: int, stamp: str) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        self._append([(table, previous, mark, rows_loaded, stamp, now)])
+        self._append(table, [(table, previous, mark, rows_loaded, stamp, now)])
 
 
 def batch_path(landing_root: str, table: str, stamp: str) -> str:
@@ -136,19 +135,22 @@ def run_load(
     Returns one row per table: ``table_name, previous_mark, rows_loaded,
     new_mark``. Tables whose mark this stamp already stored (an earlier
     attempt of the same run) are reported from the log and not copied again.
+    Tables are independent and load concurrently; each stores its mark only
+    after its own batch is written.
     """
     stamp = stamp or stamp_now()
     known = marks.entries()
-    out = []
-    for table in tables or list(sources):
+
+    def one(table):
         entry = known.get(table)
         if entry is not None and entry.get("stamp") == stamp:
-            out.append((table, entry["previous_mark"], entry["rows_loaded"], entry["mark_at"]))
-            continue
+            return (table, entry["previous_mark"], entry["rows_loaded"], entry["mark_at"])
         previous = entry["mark_at"] if entry else None
         rows, new_mark = load_table(sources[table], landing_root, table, stamp, previous)
         marks.store(table, previous, new_mark, rows, stamp)
-        out.append((table, previous, rows, new_mark))
+        return (table, previous, rows, new_mark)
+
+    out = in_parallel(one, tables or list(sources))
     return spark.createDataFrame(
         out, "table_name string, previous_mark timestamp_ntz, rows_loaded bigint, new_mark timestamp_ntz"
     )
