@@ -89,6 +89,36 @@ class MarkStore:
         self._append(table, [(table, previous, mark, rows_loaded, stamp, now)])
 
 
+def jdbc_source(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A source table read over JDBC, split into ``num_partitions`` range reads on ``partition_column``.
+
+    The incremental filter that :func:`select_changed` adds is pushed into
+    each range query's ``WHERE``, so the database returns only changed rows
+    and every executor reads its own slice.
+    """
+    props = dict(properties or {})
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=props,
+    )
+
+
 def batch_path(landing_root: str, table: str, stamp: str) -> str:
     return f"{landing_root.rstrip('/')}/{table}/load={stamp}"
 

@@ -201,3 +201,11 @@ def test_silver_clears_the_quarantine_of_a_skipped_table(spark, data_dir, scratc
     shutil.rmtree(store.path("bronze", "customers"))
     layers.run_silver(spark, store, dt.datetime(2025, 7, 1), tables=["customers"])
     assert store.read_quarantine_of("silver", "customers").count() == 0
+
+
+def test_command_line_runs_all_layers(spark, data_dir, scratch_dir, capsys):
+    from kiln.__main__ import main
+
+    main(["run", "--landed", os.path.join(data_dir, "sf0.001"), "--lake", scratch_dir, "--as-of", "2025-07-01T00:00:00"])
+    out = capsys.readouterr().out
+    assert "customer_revenue" in out and "quarantine" in out
