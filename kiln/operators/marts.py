@@ -15,10 +15,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.functions.values import calendar_day, mean_of, month_start
 
 
+def _regrouped_total(name: str) -> F.Column:
+    """Sum of partial money sums, typed like a direct sum of DECIMAL(18,2) money: DECIMAL(28,2)."""
+    return F.sum(name).cast(T.DecimalType(28, 2))
+
+
 def _order_measures(orders: DataFrame, *group_cols) -> DataFrame:
     return orders.groupBy(*group_cols).agg(
         F.count("order_id").alias("total_orders"),
@@ -92,7 +98,7 @@ def category_performance(categories: DataFrame, products: DataFrame, order_items
         products.select("product_id", "category_id")
         .join(_line_measures(order_items), "product_id")
         .groupBy("category_id")
-        .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), _regrouped_total("revenue").alias("revenue"))
     )
     return (
         categories.select("category_id", "category_name")
@@ -151,7 +157,7 @@ def revenue_by_country(customers: DataFrame, orders: DataFrame) -> DataFrame:
             F.count("customer_id").alias("customers"),
             F.count("n").alias("ordering_customers"),
             F.coalesce(F.sum("n"), F.lit(0)).alias("total_orders"),
-            F.sum("rev").alias("total_revenue"),
+            _regrouped_total("rev").alias("total_revenue"),
         )
     )
 
@@ -172,7 +178,7 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
         per_buyer.groupBy("month")
         .agg(
             F.sum("n").alias("total_orders"),
-            F.sum("rev").alias("total_revenue"),
+            _regrouped_total("rev").alias("total_revenue"),
             F.sum("amounts").alias("_amounts"),
             F.count("customer_id").alias("distinct_customers"),
         )
@@ -212,7 +218,7 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
         .agg(
             F.count("customer_id").alias("active_customers"),
             F.sum("n").alias("total_orders"),
-            F.sum("rev").alias("total_revenue"),
+            _regrouped_total("rev").alias("total_revenue"),
         )
         .select(
             "cohort_month", "order_month",
@@ -259,7 +265,7 @@ def category_daily_revenue(
     return (
         per_day_product.join(product_category, "product_id")
         .groupBy("order_day", "category_id", "category_name")
-        .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), _regrouped_total("revenue").alias("revenue"))
         .select("order_day", "category_id", "category_name", "lines", "units", "revenue")
     )
 
