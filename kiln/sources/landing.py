@@ -67,29 +67,69 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
         raise
 
 
-def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """The landing folder listing as a table: ``file_path`` (relative to ``root``), ``table_name``,
-    ``size_bytes``, ``modified_at`` (UTC wall time); marker and zero-byte files included.
+LISTING_SCHEMA = "file_path string, table_name string, size_bytes bigint, modified_at timestamp_ntz"
 
-    Spark's file index leaves out empty and ``_``-prefixed files, so the
-    folder is listed through Arrow's filesystem layer (local, HDFS and object
-    store URIs), names, sizes and times only, as Spark's own driver-side file
-    listing does; no file is opened.
-    """
+
+def _root_uri(root: str) -> str:
+    return root if "://" in root else "file://" + root
+
+
+def _file_rows(filesystem, base: str, infos):
+    import pandas as pd
     from pyarrow import fs as pafs
 
-    filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
-    base = base.rstrip("/")
     rows = []
-    for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
+    for info in infos:
         if info.type != pafs.FileType.File:
             continue
         rel = info.path[len(base) + 1 :]
         mtime = info.mtime.astimezone(_dt.timezone.utc).replace(tzinfo=None) if info.mtime else None
         rows.append((rel, rel.split("/", 1)[0], int(info.size or 0), mtime))
-    return spark.createDataFrame(
-        rows, "file_path string, table_name string, size_bytes bigint, modified_at timestamp_ntz"
-    )
+    return pd.DataFrame(rows, columns=["file_path", "table_name", "size_bytes", "modified_at"])
+
+
+def list_landing_files(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """The landing folder listing as a table: ``file_path`` (relative to ``root``), ``table_name``,
+    ``size_bytes``, ``modified_at`` (UTC wall time); marker and zero-byte files included.
+
+    Spark's file index leaves out empty and ``_``-prefixed files, so folders
+    are listed through Arrow's filesystem layer (local, HDFS and object store
+    URIs); no file is opened. The driver lists only the table folders and
+    their batch folders (one per load); Spark tasks then list the files
+    inside the batch folders in parallel, so the file listing itself never
+    gathers on the driver.
+    """
+    from pyarrow import fs as pafs
+
+    uri = _root_uri(root.rstrip("/"))
+    filesystem, base = pafs.FileSystem.from_uri(uri)
+    base = base.rstrip("/")
+    shallow = []
+    batch_dirs = []
+    for table_dir in filesystem.get_file_info(pafs.FileSelector(base)):
+        if table_dir.type != pafs.FileType.Directory:
+            shallow.append(table_dir)
+            continue
+        for entry in filesystem.get_file_info(pafs.FileSelector(table_dir.path)):
+            (batch_dirs if entry.type == pafs.FileType.Directory else shallow).append(entry)
+    top = spark.createDataFrame(_file_rows(filesystem, base, shallow), LISTING_SCHEMA) if shallow else None
+    if not batch_dirs:
+        return top if top is not None else spark.createDataFrame([], LISTING_SCHEMA)
+
+    def list_folders(batches):
+        from pyarrow import fs as task_fs
+
+        task_filesystem, task_base = task_fs.FileSystem.from_uri(uri)
+        task_base = task_base.rstrip("/")
+        for pdf in batches:
+            for folder in pdf["folder"]:
+                infos = task_filesystem.get_file_info(task_fs.FileSelector(folder, recursive=True))
+                yield _file_rows(task_filesystem, task_base, infos)
+
+    folders = spark.createDataFrame([(d.path,) for d in batch_dirs], "folder string")
+    n = partitions or max(1, min(len(batch_dirs), spark.sparkContext.defaultParallelism * 4))
+    listed = folders.repartition(n).mapInPandas(list_folders, LISTING_SCHEMA)
+    return listed if top is None else listed.unionByName(top)
 
 
 def scan_landing(

@@ -145,6 +145,11 @@ def test_list_landing_files_reports_every_file(spark, scratch_dir):
     assert {r.size_bytes > 0 for r in by_table["categories"] if r.file_path.endswith(".parquet")} == {True}
     assert [r.size_bytes for r in by_table["customers"]] == [0]
     assert all(r.file_path.split("/")[0] == r.table_name for r in rows)
+    from kiln.operators.profiling import manifest
+
+    summary = {r.table_name: r for r in manifest(list_landing_files(spark, root)).collect()}
+    assert (summary["categories"].data_files, summary["categories"].empty_files) == (1, 0)
+    assert (summary["customers"].data_files, summary["customers"].empty_files) == (0, 1)
 
 
 def test_layer_tables_resolve_in_sql(spark, scratch_dir):
