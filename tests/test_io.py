@@ -148,7 +148,8 @@ def test_list_landing_files_reports_every_file(spark, scratch_dir):
     from kiln.operators.profiling import manifest
 
     summary = {r.table_name: r for r in manifest(list_landing_files(spark, root)).collect()}
-    assert (summary["categories"].data_files, summary["categories"].empty_files) == (1, 0)
+    # the data file plus the _SUCCESS marker Spark wrote beside it
+    assert (summary["categories"].data_files, summary["categories"].empty_files) == (1, 1)
     assert (summary["customers"].data_files, summary["customers"].empty_files) == (0, 1)
 
 
