@@ -45,28 +45,6 @@ def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(path), retail.landed_schema(table))
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    """Non-empty data files under ``folder`` (any depth); markers and zero-byte files left out.
-
-    Spark's file index skips ``_``/``.`` files, and an empty file has no
-    split, so neither appears. Only names and sizes are listed (the
-    ``content`` column is never read). Returns [] when the folder does not exist.
-    """
-    try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(folder)
-            .select("path", "length")
-            .where(F.col("length") > 0)
-        )
-        return [r.path for r in listing.collect()]
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return []
-        raise
-
-
 LISTING_SCHEMA = "file_path string, table_name string, size_bytes bigint, modified_at timestamp_ntz"
 
 
@@ -140,24 +118,29 @@ def scan_landing(
 ) -> DataFrame | None:
     """All landed rows of ``table`` under ``<root>/<table>/``, tagged with their landing position.
 
-    Returns None when the table has no non-empty files, so a caller can skip
-    it without failing. ``landed_file`` is the file path relative to ``root``;
+    Returns None when the table has no folder or no rows, so a caller can
+    skip it without failing. ``landed_file`` is the file path relative to ``root``;
     ``landed_row`` the 0-based row position inside that file; ``landed_at`` the
     file's modification time in UTC wall time.
     """
     schema = schema or retail.SOURCE_SCHEMAS[table]
     root = root.rstrip("/")
-    files = _data_files(spark, f"{root}/{table}")
-    if not files:
-        return None
-    raw = spark.read.schema(schema).parquet(*files)
+    try:
+        # with a declared schema nothing is inferred: an empty file has no
+        # split and is skipped, and _/. marker files are never listed
+        raw = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/{table}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
     rel = F.regexp_extract(F.col("_metadata.file_path"), r".*/(" + re.escape(table) + r"/.*)$", 1)
-    return raw.select(
+    out = raw.select(
         *[F.col(f.name) for f in schema.fields],
         rel.alias("landed_file"),
         F.col("_metadata.row_index").cast(T.LongType()).alias("landed_row"),
         F.col("_metadata.file_modification_time").cast(T.TimestampNTZType()).alias("landed_at"),
     )
+    return None if out.isEmpty() else out
 
 
 def scan_landing_area(spark: SparkSession, root: str, tables=retail.TABLES) -> dict[str, DataFrame]:
