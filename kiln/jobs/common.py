@@ -11,8 +11,8 @@ from kiln.session import new_run_dir
 from kiln.sinks.store import LayerStore
 from kiln.sources.landing import read_landed
 
-# Check time of the reproducible reports: the day after the last full month of
-# landed orders. A production run passes its own ``as_of`` (usually now).
+# Fixed check time of the reports, so that rerunning a report gives the same
+# answer. A production run passes its own ``as_of`` (usually the run's start).
 DEFAULT_AS_OF = _dt.datetime(2025, 7, 1, 0, 0, 0)
 
 
