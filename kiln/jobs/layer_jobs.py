@@ -68,6 +68,22 @@ def bronze_order_items(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_table(spark, folder, "order_items")
 
 
+def bronze_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze orders keeping the latest landed version of each order_id, so status changes are kept.
+
+    Same rules as bronze otherwise: NULL ids rejected, every other version of
+    an id rejected as a duplicate; the table is written as ``bronze.orders``.
+    """
+    store = fresh_store(spark, "bronze-latest-orders")
+    layers.run_bronze(spark, landed_tables(spark, folder, ["orders"]), store, keep_last=True)
+    return store.table(layers.BRONZE, "orders")
+
+
+BRONZE_LATEST_ORDERS_SQL = """
+SELECT * FROM landing_orders WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_file DESC, landed_row DESC) = 1
+"""
+
 BRONZE_CUSTOMERS_SQL = f"WITH {bronze_cte('customers')} SELECT * FROM bronze_customers"
 BRONZE_CATEGORIES_SQL = f"WITH {bronze_cte('categories')} SELECT * FROM bronze_categories"
 BRONZE_PRODUCTS_SQL = f"WITH {bronze_cte('products')} SELECT * FROM bronze_products"
