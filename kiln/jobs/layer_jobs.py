@@ -20,6 +20,7 @@ from kiln.jobs.common import DEFAULT_AS_OF, fresh_store, landed_tables
 from kiln.jobs.sqltext import bronze_cte, bronze_reason, lit, silver_ctes
 from kiln.operators.checks import REASON, reasons_of
 from kiln.plans import layers, views
+from kiln.plans.concurrent import in_parallel, union_concurrently
 from kiln.session import utc_now
 
 _POS = ["landed_file", "landed_row"]
@@ -293,7 +294,7 @@ def check_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
         plans.append(("bronze", t, views.bronze_annotated(landed, t), retail.bronze_checks(t)))
     for t in retail.TABLES:
         plans.append(("silver", t, views.silver_annotated(landed, t, as_of), retail.silver_checks(t, as_of, all_parents)))
-    counted = layers.in_parallel(lambda p: layers.reason_counts(p[2]), plans)
+    counted = in_parallel(lambda p: layers.reason_counts(p[2]), plans)
     by_table = {(layer, t): c for (layer, t, _, _), c in zip(plans, counted)}
     rows = []
     for layer, t, annotated, checks in plans:
@@ -363,7 +364,7 @@ def quarantine_reason_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS
     parts = [_rejects(views.bronze_annotated(landed, t), t, "BRONZE") for t in retail.TABLES]
     parts += [_rejects(views.silver_annotated(landed, t, as_of), t, "SILVER") for t in retail.TABLES]
     counted = [p.groupBy("layer", "source_table", REASON).agg(F.count(F.lit(1)).alias("rows")) for p in parts]
-    return layers.union_concurrently(spark, counted)
+    return union_concurrently(spark, counted)
 
 
 QUARANTINE_REASON_SUMMARY_SQL = silver_ctes(DEFAULT_AS_OF) + (
@@ -412,7 +413,7 @@ def quarantine_by_batch(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
                 F.sum("s").cast("bigint").alias("silver_rejects"),
             )
         )
-    agg = layers.union_concurrently(spark, parts)
+    agg = union_concurrently(spark, parts)
     return agg.select(
         "*", (F.col("landed_rows") - F.col("bronze_rejects") - F.col("silver_rejects")).alias("kept_rows")
     )
@@ -447,7 +448,7 @@ def silver_cascade(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     silver_customers_df = views.silver_view(landed, "customers", as_of)
     silver_orders_df = views.silver_view(landed, "orders", as_of, {"customers": silver_customers_df})
     variants = (("orders", {"customers": silver_customers_df}), ("order_items", {"orders": silver_orders_df}))
-    counted = layers.in_parallel(
+    counted = in_parallel(
         lambda v: layers.reason_counts(views.silver_annotated(landed, v[0], as_of, v[1])), variants
     )
     rows = []

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from kiln import retail
 from kiln.operators import marts
 from kiln.operators.checks import REASON, annotate, reasons_of, split, tag_rejects
-from kiln.plans.concurrent import in_parallel, union_concurrently
+from kiln.plans.concurrent import in_parallel
 from kiln.session import utc_now
 from kiln.sinks.store import LayerStore
 
@@ -164,6 +164,7 @@ def run_silver(
     """
     run_at = run_at or utc_now()
     rules = dict(rules or retail.SILVER_RULES)
+
     def one(table):
         r = rules[table]
         bronze = store.read_table(BRONZE, table)
@@ -205,7 +206,7 @@ def run_gold(spark: SparkSession, store: LayerStore, ordered: bool = False) -> D
 
     All silver inputs are resolved before any mart is replaced, so a missing
     input leaves every old mart in place. Each mart is replaced whole; row
-    counts are observed while writing. Marts are unordered tables unless
+    counts are read from the written files. Marts are unordered tables unless
     ``ordered`` asks for the presentation order (one extra sampling pass each).
     """
     silver = {t: store.table(SILVER, t) for t in retail.TABLES}
