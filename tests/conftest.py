@@ -12,7 +12,6 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "kiln.lake.dir": os.path.join(scratch, "lake"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
     }
     session = build_session("local[*]", app_name="kiln-tests", **conf)
