@@ -85,3 +85,29 @@ def test_daily_revenue_stream_counts_each_order_once(spark, scratch_dir):
     day1 = got[dt.date(2024, 3, 1)]
     assert (day1.total_orders, float(day1.total_revenue), day1.avg_order_value) == (3, 15.5, 7.75)
     assert got[dt.date(2024, 3, 2)].total_orders == 1
+
+
+def test_silver_stream_applies_the_order_rules_across_restarts(spark, scratch_dir):
+    src, ckpt = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "ckpt")
+    store = LayerStore(spark, os.path.join(scratch_dir, "lake"))
+    schema = retail.landed_schema("orders")
+    parents = {"customers": spark.createDataFrame([(1,), (2,)], "customer_id bigint")}
+    as_of = dt.datetime(2025, 7, 1)
+
+    def order(i, customer, day):
+        return (i, customer, day, "pending", Decimal("1.00"), None, None, f"orders/load={i}/a", 0, dt.datetime(2024, 3, 9))
+
+    spark.createDataFrame(
+        [order(1, 1, dt.datetime(2025, 1, 1)), order(2, 999, dt.datetime(2025, 1, 1)), order(3, None, None)], schema
+    ).write.mode("append").parquet(src)
+    streams.start_silver_stream(spark, src, "orders", parents, as_of, store, ckpt).awaitTermination()
+    spark.createDataFrame([order(4, 2, dt.datetime(2099, 1, 1)), order(5, 2, None)], schema).write.mode("append").parquet(src)
+    streams.start_silver_stream(spark, src, "orders", parents, as_of, store, ckpt).awaitTermination()
+    kept = sorted(r.order_id for r in streams.streamed_table(spark, store, "silver", "orders").collect())
+    assert kept == [1, 5]
+    q = spark.read.option("recursiveFileLookup", "true").parquet(store.quarantine_path("silver", "orders"))
+    assert {r.order_id: r.quarantine_reason for r in q.collect()} == {
+        2: "customer_id not found in customer_id",
+        3: "NULL value in required fields ['order_id', 'customer_id']",
+        4: "Future date in ['order_date']",
+    }
