@@ -236,3 +236,50 @@ def start_daily_revenue_stream(
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def start_finalized_daily_revenue_stream(
+    spark: SparkSession,
+    source_dir: str,
+    result_path: str,
+    checkpoint: str,
+    allowed_lateness: str = "2 days",
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append each day's order count and revenue once the day is final.
+
+    The watermark trails the latest ``order_date`` seen by
+    ``allowed_lateness``; a day is emitted once, when the watermark passes
+    its end, and its state is then dropped, so state stays bounded however
+    long the stream runs. Unlike :func:`start_daily_revenue_stream`, orders
+    with a NULL date and orders arriving after their day was emitted are not
+    counted. Each micro-batch writes its finished days to its own folder.
+    """
+    # watermarks need a zoned timestamp; with the session zone at UTC the wall time is unchanged
+    orders = (
+        _file_stream(spark, source_dir, "orders", files_per_trigger)
+        .where(F.col("order_date").isNotNull())
+        .withColumn("event_time", F.col("order_date").cast("timestamp"))
+    )
+    totals = (
+        orders.withWatermark("event_time", allowed_lateness)
+        .groupBy(F.window("event_time", "1 day").alias("day"))
+        .agg(
+            F.count("order_id").alias("total_orders"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.count("total_amount").alias("amounts"),
+        )
+    )
+
+    def publish(batch_df: DataFrame, batch_id: int) -> None:
+        batch_df.select(
+            F.to_date(F.col("day.start")).alias("order_day"),
+            "total_orders",
+            "total_revenue",
+            mean_of(F.col("total_revenue"), F.col("amounts")).alias("avg_order_value"),
+        ).write.mode("overwrite").parquet(f"{result_path}/{BATCH_COL}={batch_id}")
+
+    writer = totals.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

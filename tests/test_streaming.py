@@ -111,3 +111,30 @@ def test_silver_stream_applies_the_order_rules_across_restarts(spark, scratch_di
         3: "NULL value in required fields ['order_id', 'customer_id']",
         4: "Future date in ['order_date']",
     }
+
+
+def test_finalized_daily_revenue_emits_each_day_once_after_the_watermark(spark, scratch_dir):
+    src, ckpt, out = (os.path.join(scratch_dir, x) for x in ("in", "ckpt", "out"))
+    schema = retail.landed_schema("orders")
+
+    def order(i, day, amount):
+        return (i, 1, day, "shipped", amount, None, None, f"orders/load={i}/a", 0, dt.datetime(2024, 3, 20))
+
+    drops = [
+        [order(1, dt.datetime(2024, 3, 1, 9), Decimal("10.00")), order(2, dt.datetime(2024, 3, 1, 18), Decimal("5.00"))],
+        [order(3, dt.datetime(2024, 3, 2, 12), Decimal("1.00")), order(4, dt.datetime(2024, 3, 10), Decimal("2.00"))],
+        [order(5, dt.datetime(2024, 3, 11), Decimal("3.00"))],
+        [order(6, dt.datetime(2024, 3, 12), Decimal("4.00"))],
+    ]
+    for rows in drops:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        streams.start_finalized_daily_revenue_stream(spark, src, out, ckpt, "2 days").awaitTermination()
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(out).collect()
+    days = [r.order_day for r in rows]
+    assert len(days) == len(set(days))
+    got = {r.order_day: r for r in rows}
+    assert got[dt.date(2024, 3, 1)].total_orders == 2
+    assert float(got[dt.date(2024, 3, 1)].total_revenue) == 15.0
+    assert got[dt.date(2024, 3, 2)].total_orders == 1
+    # days newer than the watermark are not final yet
+    assert dt.date(2024, 3, 12) not in got
