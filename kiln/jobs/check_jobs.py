@@ -8,7 +8,6 @@ for a good row), so the good and bad sides of a check are two filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kiln import retail
 from kiln.jobs.common import DEFAULT_AS_OF, landed_tables
@@ -192,8 +191,7 @@ def silver_checks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
     """Configured silver rules for orders on landed orders; each bad row gets its first failing rule."""
     t = landed_tables(spark, folder, ["customers", "orders"])
     checks = retail.silver_checks("orders", as_of, {"customers": t["customers"]})
-    cols = ["order_id", "customer_id", "order_date"]
-    return _checked(t["orders"], checks, cols).select(*_POS, *cols, F.col(REASON))
+    return _checked(t["orders"], checks, ["order_id", "customer_id", "order_date"])
 
 
 SILVER_CHECKS_SQL = f"""

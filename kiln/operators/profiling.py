@@ -36,7 +36,11 @@ def landing_gaps(files: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     """
     stamp = F.regexp_extract(F.col("file_path"), r"load=(\d{8}T\d{6}Z)", 1)
     batches = (
-        files.select("table_name", F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss'Z'")).alias("batch_at"))
+        files.select(
+            "table_name",
+            # the pattern above yields '' for paths outside a load folder; only real stamps are parsed
+            F.when(stamp != "", F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss'Z'"))).alias("batch_at"),
+        )
         .where(F.col("batch_at").isNotNull())
         .distinct()
     )

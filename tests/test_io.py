@@ -215,3 +215,19 @@ def test_command_line_runs_all_layers(spark, data_dir, scratch_dir, capsys):
     main(["run", "--landed", os.path.join(data_dir, "sf0.001"), "--lake", scratch_dir, "--as-of", "2025-07-01T00:00:00"])
     out = capsys.readouterr().out
     assert "customer_revenue" in out and "quarantine" in out
+
+
+def test_landing_gaps_from_a_listing(spark):
+    from kiln.operators.profiling import landing_gaps
+
+    # a made-up listing: daily loads with one missed day, a marker-only run, a stray file
+    rows = [
+        ("orders/load=20240101T020000Z/a.parquet", "orders", 10, dt.datetime(2024, 1, 1, 2)),
+        ("orders/load=20240102T020000Z/_SUCCESS", "orders", 0, dt.datetime(2024, 1, 2, 2)),
+        ("orders/load=20240104T020000Z/a.parquet", "orders", 10, dt.datetime(2024, 1, 4, 2)),
+        ("orders/readme.txt", "orders", 5, dt.datetime(2024, 1, 4, 2)),
+        ("customers/load=20240101T020000Z/a.parquet", "customers", 10, dt.datetime(2024, 1, 1, 2)),
+    ]
+    listing = spark.createDataFrame(rows, "file_path string, table_name string, size_bytes bigint, modified_at timestamp_ntz")
+    gaps = [tuple(r) for r in landing_gaps(listing).collect()]
+    assert gaps == [("orders", dt.datetime(2024, 1, 2, 2), dt.datetime(2024, 1, 4, 2), 48.0)]
