@@ -46,7 +46,7 @@ def landing_gaps(files: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     )
     w = Window.partitionBy("table_name").orderBy("batch_at")
     with_prev = batches.select("table_name", "batch_at", F.lag("batch_at").over(w).alias("previous_batch_at"))
-    hours = (F.unix_micros(F.col("batch_at").cast("timestamp")) - F.unix_micros(F.col("previous_batch_at").cast("timestamp"))) / F.lit(3_600_000_000)
+    hours = F.timestamp_diff("MICROSECOND", F.col("previous_batch_at"), F.col("batch_at")) / F.lit(3_600_000_000)
     return with_prev.where(hours > max_gap_hours).select(
         "table_name", "previous_batch_at", "batch_at", hours.cast("double").alias("gap_hours")
     )
@@ -54,7 +54,8 @@ def landing_gaps(files: DataFrame, max_gap_hours: int = 24) -> DataFrame:
 
 def freshness(landed: DataFrame, table: str, late_after_hours: int = 48) -> DataFrame:
     """One row: rows, latest landed_at and updated_at, and rows landed more than the lag after their update."""
-    late = F.col("landed_at") > F.col("updated_at") + F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
+    # a difference, not ``updated_at + 48h``: nothing to overflow near the largest timestamps
+    late = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("landed_at")) > late_after_hours * 3_600_000_000
     return landed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("landed_at").alias("last_landed_at"),
