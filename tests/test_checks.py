@@ -266,3 +266,14 @@ def test_annotate_refuses_existing_reason_column(spark):
     df = spark.createDataFrame([(1, "x")], "id bigint, quarantine_reason string")
     with pytest.raises(ValueError):
         annotate(df, [NullIds("id")])
+
+
+def test_nan_keys_count_as_missing(spark):
+    df = spark.createDataFrame(
+        [(float("nan"), "f", 0), (None, "f", 1), (1.0, "f", 2)], "k double, landed_file string, landed_row bigint"
+    )
+    _, bad = good_bad(df, [Duplicates(("k",))])
+    assert [r.landed_row for r in bad.collect()] == [1]
+    parent = spark.createDataFrame([(1.0,), (float("nan"),)], "k double")
+    _, orphans = good_bad(df, [ReferentialIntegrity("k", parent, "k")])
+    assert sorted(r.landed_row for r in orphans.collect()) == [0, 1]
