@@ -29,6 +29,7 @@ def main(argv=None) -> None:
     parser.add_argument("--as-of", help="check time, UTC ISO-8601; default now")
     parser.add_argument("--master", default=None)
     parser.add_argument("--register", action="store_true", help="register the tables as bronze.*, silver.*, gold.*")
+    parser.add_argument("--keep-last", action="store_true", help="bronze keeps the latest landed version of each id")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
@@ -38,7 +39,7 @@ def main(argv=None) -> None:
     else:
         landed = scan_landing_area(spark, args.landing)
     store = LayerStore(spark, args.lake)
-    report = layers.run_all(spark, landed, store, as_of)
+    report = layers.run_all(spark, landed, store, as_of, keep_last=args.keep_last)
     if args.register:
         for layer in (layers.BRONZE, layers.SILVER):
             store.register(layer, retail.TABLES)

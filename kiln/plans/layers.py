@@ -247,10 +247,14 @@ def run_all(
     store: LayerStore,
     as_of: _dt.datetime,
     run_at: _dt.datetime | None = None,
+    keep_last: bool = False,
 ) -> DataFrame:
-    """Bronze, silver and gold in order; a failing layer raises and stops the later ones."""
+    """Bronze, silver and gold in order; a failing layer raises and stops the later ones.
+
+    ``keep_last`` makes bronze keep the latest landed version of each id.
+    """
     run_at = run_at or utc_now()
-    run_bronze(spark, landed, store, run_at)
+    run_bronze(spark, landed, store, run_at, keep_last=keep_last)
     run_silver(spark, store, as_of, run_at)
     run_gold(spark, store)
     return layer_row_counts(spark, store)

@@ -215,6 +215,12 @@ def test_command_line_runs_all_layers(spark, data_dir, scratch_dir, capsys):
     main(["run", "--landed", os.path.join(data_dir, "sf0.001"), "--lake", scratch_dir, "--as-of", "2025-07-01T00:00:00"])
     out = capsys.readouterr().out
     assert "customer_revenue" in out and "quarantine" in out
+    latest = os.path.join(scratch_dir, "latest")
+    main(["run", "--landed", os.path.join(data_dir, "sf0.001"), "--lake", latest, "--as-of", "2025-07-01T00:00:00", "--keep-last"])
+    first = spark.read.parquet(os.path.join(scratch_dir, "bronze", "orders"))
+    last = spark.read.parquet(os.path.join(latest, "bronze", "orders"))
+    assert first.count() == last.count()
+    assert first.agg({"landed_file": "max"}).first()[0] <= last.agg({"landed_file": "max"}).first()[0]
 
 
 def test_landing_gaps_from_a_listing(spark):
