@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import bpe, exact, language, packing, quality, toxicity
+from kiln.llm import bpe, exact, language, packing, quality, toxicity, vectors
 from kiln.llm.common import crc_bucket, table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -61,3 +61,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     examples = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
     return quality.classify(docs, quality.train(examples))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors linked by a cosine of 0.95 or more, and the one of each component that stays."""
+    return vectors.near_duplicates(table(spark, folder, "embeddings"))
