@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import bpe, exact, language, packing, quality, toxicity, vectors
+from kiln.llm import bpe, exact, jaccard, language, packing, quality, toxicity, vectors
 from kiln.llm.common import crc_bucket, table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -66,3 +66,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors linked by a cosine of 0.95 or more, and the one of each component that stays."""
     return vectors.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 0.75 or more of their five-word shingles."""
+    return jaccard.near_duplicate_documents(table(spark, folder, "documents"))
