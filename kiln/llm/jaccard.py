@@ -6,8 +6,10 @@ H / 2 segments one differs by at most a single shingle. So each set is indexed b
 segments' contents, or by these and all of them with one shingle deleted. A cost model
 picks the way and the number of segments for every band of set sizes.
 
-Sets that share an index entry form a group. Groups may be large, so their pairs are
-never listed. First every member is compared with the group's first one. Only members
+Sets that share an index entry form a group. As an index has more segments than it
+needs, each set leaves its largest groups, such as those around a passage that many
+documents quote: a linked pair always keeps a smaller one in common. Groups may still be
+large, so their pairs are never listed. First every member is compared with the group's first one. Only members
 that then still lie in different components are compared with each other, after a
 bit map of each set has ruled out what can't be close. All links are decided on
 the exact sets, and no component misses one.
@@ -16,12 +18,13 @@ the exact sets, and no component misses one.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.common import written
@@ -31,7 +34,7 @@ from kiln.llm.words import distinct_sets, mix, shingle_hashes, word_hashes
 PERCENT = 75
 SHINGLE = 5
 BAND_RATIO = 1.8
-BUCKET_BYTES = 16 << 20  # of text whose index entries one task gets
+BUCKET_SHINGLES = 2 << 20  # whose index entries one task gets
 EMPTY_COST = 200.0  # index entries that a comparison through an empty segment is worth
 
 
@@ -104,6 +107,17 @@ def index_entries(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
     return np.concatenate(entries), np.concatenate(owners)
 
 
+def spare_entries(elements: np.ndarray, percent: int) -> int:
+    """How many of its index entries, the most frequent first, a set can do without."""
+    least = len(elements)
+    for _, low, high in _bands_of(len(elements), percent):
+        apart, segments, deletion = _layout(low, high, percent)
+        where = ((elements >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+        own = 1 + int(np.count_nonzero(where[1:] != where[:-1]))
+        least = 0 if deletion else min(least, max(0, own - apart - 1))
+    return least
+
+
 def _sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
     for first in range(0, len(texts), 500):
         words, _, counts = word_hashes(texts[first : first + 500])
@@ -133,8 +147,24 @@ def _maybe_close(a: bytes, b: bytes, sizes: int, percent: int) -> bool:
     return (x ^ y).bit_count() * (100 + percent) <= sizes * (100 - percent)
 
 
+def _open_pairs(maps: list[bytes], parts: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Members of different parts that their bit maps don't rule out as linked."""
+    widths = np.array([len(x) for x in maps])
+    for width in np.unique(widths):
+        wide = np.flatnonzero(widths >= width)
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(maps[n], "<u8").reshape(-1, width // 8), axis=0) for n in wide])
+        narrow = np.flatnonzero(widths[wide] == width)
+        step = max(1, (1 << 19) // folded.size)
+        for at in range(0, len(narrow), step):
+            own = narrow[at : at + step]
+            apart = np.bitwise_count(folded[own, None] ^ folded[None]).sum(axis=2, dtype=np.int64)
+            both = sizes[wide[own], None] + sizes[None, wide]
+            i, j = np.nonzero((apart * (100 + percent) <= both * (100 - percent)) & (parts[wide[own], None] != parts[None, wide]))
+            yield wide[own[i]], wide[j]
+
+
 def _groups(docs: DataFrame, buckets: int, percent: int) -> DataFrame:
-    """(members) of every index entry that different sets share: their keys, ascending."""
+    """(members, entries): sets that share an index entry, by their keys, and how many entries the same sets share."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,13 +199,22 @@ def _groups(docs: DataFrame, buckets: int, percent: int) -> DataFrame:
         fresh = np.concatenate([[True], (entries[1:] != entries[:-1]) | (keys[1:] != keys[:-1])]) if len(entries) else np.zeros(0, bool)
         entries, keys = entries[fresh], keys[fresh]
         begins = np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]])) if len(entries) else np.zeros(0, int)
-        groups = {keys[a:b].tobytes() for a, b in zip(begins, np.append(begins[1:], len(entries))) if b - a > 1}
+        groups = Counter(keys[a:b].tobytes() for a, b in zip(begins, np.append(begins[1:], len(entries))) if b - a > 1)
         flat = np.frombuffer(b"".join(groups), "<i8")
         offsets = np.cumsum([0, *(len(x) // 8 for x in groups)])
-        return pa.table({"members": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))})
+        return pa.table({"members": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat)), "entries": pa.array(groups.values(), pa.int64())})
 
     entries = docs.select("text").mapInArrow(index, "bucket long, keys binary, counts binary, entries binary")
-    return entries.groupBy("bucket").applyInArrow(gather, "members array<long>")
+    return entries.groupBy("bucket").applyInArrow(gather, "members array<long>, entries long")
+
+
+def _without_spare(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Groups without the members that can do without them, the largest groups first."""
+    whole = groups.groupBy("members").agg(F.sum("entries").alias("entries"))
+    single = whole.select(F.xxhash64("members").alias("group"), F.size("members").alias("crowd"), "entries", F.explode("members").alias("key"))
+    largest_first = Window.partitionBy("key").orderBy(F.desc("crowd"), "group").rowsBetween(Window.unboundedPreceding, 0)
+    needed = single.join(nodes.select("key", "spare"), "key").withColumn("rank", F.sum("entries").over(largest_first)).where("rank > spare")
+    return needed.groupBy("group").agg(F.sort_array(F.collect_list("key")).alias("members")).where(F.size("members") > 1).select("members").distinct()
 
 
 def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,14 +233,15 @@ def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT, id_col: st
             for first, sets in _sets(batch.column(1)):
                 keys = pa.array([_key(x) if len(x) else None for x in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first : first + len(sets)], pa.array([len(x) for x in sets], pa.int64()), keys, pa.array([_bit_map(x) for x in sets], pa.binary()), pa.array([8 * max(1, len(x)) for x in sets], pa.int64())],
-                    ["id", "n", "key", "bits", "bytes"],
+                    [batch.column(0)[first : first + len(sets)], pa.array([len(x) for x in sets], pa.int64()), keys, pa.array([_bit_map(x) for x in sets], pa.binary()), pa.array([spare_entries(x, percent) for x in sets], pa.int64())],
+                    ["id", "n", "key", "bits", "spare"],
                 )
 
-    rows = written(plain.mapInArrow(describe, "id long, n long, key long, bits binary, bytes long"), "shingle-sets")
-    total = rows.agg(F.sum("bytes")).first()[0] or 0
-    nodes = written(rows.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits")), "distinct-sets")
-    groups = written(_groups(plain, total // BUCKET_BYTES + 1, percent), "shared-entries").distinct()
+    rows = written(plain.mapInArrow(describe, "id long, n long, key long, bits binary, spare long"), "shingle-sets")
+    total = rows.agg(F.sum("n")).first()[0] or 0
+    nodes = written(rows.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("spare").alias("spare")), "distinct-sets")
+    shared = written(_groups(plain, total // BUCKET_SHINGLES + 1, percent), "shared-entries")
+    groups = written(_without_spare(shared, nodes), "set-groups")
 
     side = lambda name: nodes.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
     stars = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
@@ -230,20 +270,10 @@ def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT, id_col: st
     def cross(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch.column(0):
-                members = members.as_py()
-                parts: dict[int, list[dict]] = {}
-                for x in members:
-                    parts.setdefault(x["component"], []).append(x)
-                ordered = sorted(parts.values(), key=len)
-                found, later = [], len(members)
-                for k, part in enumerate(ordered):  # the largest part is never compared within itself
-                    later -= len(part)
-                    for x in part:
-                        for other in ordered[k + 1 :]:
-                            found += [(min(x["key"], y["key"]), max(x["key"], y["key"])) for y in other if _maybe_close(x["bits"], y["bits"], x["n"] + y["n"], percent)]
-                if found:
-                    a, b = zip(*found)
-                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                keys, parts, sizes = (members.values.field(x).to_numpy() for x in ("key", "component", "n"))
+                found = [np.stack([keys[i], keys[j]]) for i, j in _open_pairs(members.values.field("bits").to_pylist(), parts, sizes, percent)]
+                pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
 
     more = open_groups.mapInArrow(cross, "a long, b long").distinct().join(first_pairs, ["a", "b"], "left_anti")
     more = written(more, "second-pairs")
