@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import bpe, exact, jaccard, language, packing, quality, toxicity, vectors
+from kiln.llm import bpe, exact, jaccard, language, lines, packing, passages, quality, toxicity, vectors
 from kiln.llm.common import crc_bucket, table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -71,3 +71,13 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by a Jaccard similarity of 0.75 or more of their five-word shingles."""
     return jaccard.near_duplicate_documents(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 40 or more words that a document shares with an earlier one, edited ones too."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of documents that repeat an earlier line, exactly or nearly."""
+    return lines.repeated_lines(table(spark, folder, "documents"))
