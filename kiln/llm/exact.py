@@ -80,8 +80,9 @@ def deduplicate_batch(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_
     found = maybe.join(new, "digest").join(old.select("digest", F.col("top_id").alias("old_id"), F.col("rows").alias("old_rows")), "digest")
     found = written(found.select("digest", "top_id", "old_id", "old_rows"), "screened-digests")
     text = F.col(text_col)
-    ours = found.join(batch.select(F.col(id_col).alias("top_id"), text.alias("new_text")), "top_id")
-    both = ours.join(snapshot.select(F.col(id_col).alias("old_id"), text.alias("old_text")), "old_id")
+    # the digests found grow with the snapshot: their texts are always joined by a shuffle
+    ours = found.hint("merge").join(batch.select(F.col(id_col).alias("top_id"), text.alias("new_text")), "top_id")
+    both = ours.hint("merge").join(snapshot.select(F.col(id_col).alias("old_id"), text.alias("old_text")), "old_id")
     same = written(both.where(_same_text("new_text", "old_text")).select("digest", "top_id", "old_id"), "equal-texts")
 
     joined = same.select("digest", F.lit(True).alias("shared"))
