@@ -290,7 +290,9 @@ def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT, id_col: st
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys that really link, decided on the sets of their documents."""
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = wanted.join(nodes.select("key", "first"), "key").join(docs.withColumnRenamed("id", "first"), "first").dropDuplicates(["key"])
+    # written first: Spark then knows the size and doesn't shuffle all texts for a few wanted ones
+    wanted = written(wanted.join(nodes.select("key", "first"), "key"), "wanted-sets")
+    texts = wanted.join(docs.withColumnRenamed("id", "first"), "first").dropDuplicates(["key"])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
