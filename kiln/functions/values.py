@@ -62,7 +62,7 @@ def ntz_literal(value: _dt.datetime | str) -> Column:
 def as_utc_wall_time(df: DataFrame, name: str) -> Column:
     """A date-like column as TIMESTAMP_NTZ in UTC wall time.
 
-    Strings are parsed as ISO-8601; with ANSI mode on, text that is not a
+    Strings are parsed as ISO-8601, a zone offset in them counts; with ANSI mode on, text that is not a
     timestamp raises and fails the run rather than being silently passed.
     Zoned timestamps are converted through the session zone, which
     :mod:`kiln.session` pins to UTC.
@@ -72,7 +72,7 @@ def as_utc_wall_time(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return c
     if isinstance(dtype, T.StringType):
-        return F.to_timestamp_ntz(c)
+        return F.to_timestamp(c).cast(T.TimestampNTZType())
     return c.cast(T.TimestampNTZType())
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kiln import retail
@@ -22,8 +23,15 @@ def landed_path(folder: str, table: str) -> str:
 
 
 def landed_tables(spark: SparkSession, folder: str, tables=retail.TABLES) -> dict[str, DataFrame]:
-    """The landed tables of ``folder`` with their declared types."""
-    return {t: read_landed(spark, landed_path(folder, t), t) for t in tables}
+    """The landed tables of ``folder`` with their declared types; tables never landed are left out."""
+    found = {}
+    for table in tables:
+        try:
+            found[table] = read_landed(spark, landed_path(folder, table), table)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return found
 
 
 def fresh_store(spark: SparkSession, purpose: str) -> LayerStore:

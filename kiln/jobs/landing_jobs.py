@@ -16,7 +16,7 @@ from kiln.sources.landing import landing_summary
 def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed table read with its declared types: files read, rows read, first and last landing time."""
     landed = landed_tables(spark, folder)
-    return union_concurrently(spark, [landing_summary({t: landed[t]}) for t in retail.TABLES])
+    return union_concurrently(spark, [landing_summary({t: landed[t]}) for t in landed])
 
 
 LANDING_SCAN_SQL = "\nUNION ALL\n".join(

@@ -29,7 +29,8 @@ MART_COLUMNS = {
 }
 
 
-def _silver(spark, folder, tables, as_of=DEFAULT_AS_OF, columns=None):
+def _silver(spark, folder, tables, as_of=DEFAULT_AS_OF, columns=None, joined=()):
+    """Silver views; tables in ``joined`` are inner-joined to their silver parents by the caller."""
     columns = {**MART_COLUMNS, **(columns or {})}
     needed = set(tables)
     for t in tables:
@@ -37,7 +38,7 @@ def _silver(spark, folder, tables, as_of=DEFAULT_AS_OF, columns=None):
         if ref:
             needed.add(ref)
     landed = landed_tables(spark, folder, [t for t in retail.TABLES if t in needed])
-    return {t: views.silver_view(landed, t, as_of, columns=columns[t]) for t in tables}
+    return {t: views.silver_view(landed, t, as_of, columns=columns[t], check_parents=t not in joined) for t in tables}
 
 
 def _write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per silver customer, customers without orders included."""
-    s = _silver(spark, folder, ["customers", "orders"])
+    s = _silver(spark, folder, ["customers", "orders"], joined=["orders"])
     return _write_mart(spark, "customer_revenue", marts.customer_revenue(s["customers"], s["orders"]))
 
 
@@ -122,7 +123,7 @@ GROUP BY c.category_id, c.category_name
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, ordering customers, orders and revenue per customer country as stored."""
-    s = _silver(spark, folder, ["customers", "orders"])
+    s = _silver(spark, folder, ["customers", "orders"], joined=["orders"])
     return marts.revenue_by_country(s["customers"], s["orders"])
 
 
@@ -164,13 +165,13 @@ FROM silver_orders GROUP BY 1, 2
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Silver customers' orders by month of first order and month ordered."""
-    s = _silver(spark, folder, ["orders"])
-    return marts.customer_cohorts(s["orders"])
+    s = _silver(spark, folder, ["customers", "orders"], joined=["orders"])
+    return marts.customer_cohorts(s["orders"], s["customers"])
 
 
-CUSTOMER_COHORTS_SQL = silver_ctes(DEFAULT_AS_OF, ["orders"]) + """,
+CUSTOMER_COHORTS_SQL = silver_ctes(DEFAULT_AS_OF, ["customers", "orders"]) + """,
 m AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, order_id, total_amount
-      FROM silver_orders WHERE order_date IS NOT NULL AND customer_id IS NOT NULL),
+      FROM silver_orders WHERE order_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM silver_customers)),
 c AS (SELECT customer_id, min(order_month) AS cohort_month FROM m GROUP BY 1)
 SELECT c.cohort_month, m.order_month,
        CAST(date_diff('month', c.cohort_month, m.order_month) AS INTEGER) AS months_since_first,
@@ -266,7 +267,7 @@ FOREIGN_KEY_AUDIT_SQL = silver_ctes(DEFAULT_AS_OF) + "\nUNION ALL\n".join(
 # -- approximate reports ----------------------------------------------------
 
 def daily_buyers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct buyers per calendar day (HyperLogLog++, about 1% error)."""
+    """Estimated distinct buyers per calendar day (a sketch per day, about 1% error)."""
     s = _silver(spark, folder, ["orders"])
     return approx.daily_buyers(s["orders"])
 

@@ -198,8 +198,8 @@ def channel_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_cohorts(orders: DataFrame) -> DataFrame:
-    """Customers grouped by the month of their first dated order, followed month by month.
+def customer_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``customers`` grouped by the month of their first dated order, followed month by month.
 
     One row per (cohort month, order month) with active customers (distinct
     customers ordering that month), orders and revenue. Orders are first
@@ -211,6 +211,7 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
     per_month = dated.groupBy("customer_id", month_start("order_date").alias("order_month")).agg(
         F.count("order_id").alias("n"), F.sum("total_amount").alias("rev")
     )
+    per_month = per_month.join(customers.select("customer_id"), "customer_id", "left_semi")
     cohort = per_month.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
     return (
         per_month.join(cohort, "customer_id")

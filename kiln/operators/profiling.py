@@ -34,7 +34,7 @@ def landing_gaps(files: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     Batches are reduced to one row per (table, batch) before the running
     comparison, which is partitioned by table and so holds one row per batch.
     """
-    stamp = F.regexp_extract(F.col("file_path"), r"load=(\d{8}T\d{6}Z)", 1)
+    stamp = F.regexp_replace(F.regexp_extract(F.col("file_path"), r"load=(\d{8}T\d{6}\d*Z)", 1), r"(T\d{6})\d*Z", "$1Z")
     batches = (
         files.select(
             "table_name",

@@ -164,13 +164,14 @@ def run_silver(
     """
     run_at = run_at or utc_now()
     rules = dict(rules or retail.SILVER_RULES)
+    # the quarantine holds this run only; cleared whole first, so that a run that fails leaves no older rejects
+    for table in retail.TABLES:
+        store.replace_quarantine(SILVER, table, spark.createDataFrame([], TAG_SCHEMA))
 
     def one(table):
         r = rules[table]
         bronze = store.read_table(BRONZE, table)
         if bronze is None:
-            # the quarantine holds this run only: clear what an earlier run left
-            store.replace_quarantine(SILVER, table, spark.createDataFrame([], TAG_SCHEMA))
             return None
         found = {}
         if r.ref_table:

@@ -73,14 +73,18 @@ def silver_view(
     as_of: _dt.datetime,
     silver_parents: Mapping[str, DataFrame] | None = None,
     columns=None,
+    check_parents: bool = True,
 ) -> DataFrame:
     """Kept silver rows of one table: bronze rows passing every configured rule.
 
+    A caller that joins the silver parents anyway turns ``check_parents`` off:
+    orphans find no partner there, and the rows are shuffled once less.
+
     With ``silver_parents`` the orphan rule looks parents up there (a
     cascading variant) instead of in bronze. With ``columns`` the result
     keeps only those columns (and the scan reads little more).
     """
-    checks = retail.silver_checks(table, as_of, _parents(landed, table, silver_parents))
+    checks = retail.silver_checks(table, as_of, _parents(landed, table, silver_parents) if check_parents else {})
     bronze = first_rows(
         _with_needed(landed[table], table, columns, _rule_columns(table)), [retail.ID_COLUMNS[table]]
     )

@@ -42,7 +42,8 @@ MARK_LOG_SCHEMA = T.StructType(
 
 
 def stamp_now() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    """Name of a new batch; microseconds keep two loads within a second apart."""
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
 class MarkStore:
@@ -86,6 +87,9 @@ class MarkStore:
 
     def store(self, table: str, previous, mark, rows_loaded: int, stamp: str) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        last = self.entries().get(table)
+        if last and last["updated_on"] >= now:  # written by a clock that runs ahead: the new entry still comes last
+            now = last["updated_on"] + _dt.timedelta(microseconds=1)
         self._append(table, [(table, previous, mark, rows_loaded, stamp, now)])
 
 

@@ -20,29 +20,36 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln import retail
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns by name with its types; absent columns become NULL."""
+def conform(df: DataFrame, schema: T.StructType, more: Iterable[Column] = ()) -> DataFrame:
+    """Select ``schema``'s columns by name with its types, then ``more``; absent columns become NULL."""
     present = set(df.columns)
     return df.select(
         *[
             (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields
-        ]
+        ],
+        *more,
     )
 
 
 def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A landed table with its landing columns, in the declared column order and types."""
-    return conform(spark.read.parquet(path), retail.landed_schema(table))
+    """A landed table with its landing columns, in the declared column order and types.
+
+    Columns that nobody declared follow as they are.
+    """
+    landed, schema = spark.read.parquet(path), retail.landed_schema(table)
+    more = [F.col(f"`{c}`") for c in landed.columns if c not in schema.names]
+    return conform(landed, schema, more)
 
 
 LISTING_SCHEMA = "file_path string, table_name string, size_bytes bigint, modified_at timestamp_ntz"

@@ -277,3 +277,12 @@ def test_nan_keys_count_as_missing(spark):
     parent = spark.createDataFrame([(1.0,), (float("nan"),)], "k double")
     _, orphans = good_bad(df, [ReferentialIntegrity("k", parent, "k")])
     assert sorted(r.landed_row for r in orphans.collect()) == [0, 1]
+
+
+def test_zone_offsets_of_text_dates_count(spark):
+    as_of = dt.datetime(2025, 1, 1)
+    rows = [("2025-01-01T01:00:00+05:00",), ("2024-12-31T22:00:00-05:00",), ("2024-12-31 23:59:59",), ("2025-01-01 00:00:01",)]
+    df = spark.createDataFrame(rows, "at string")
+    good, bad = split(annotate(df, [NoFutureDates(("at",), as_of)]))
+    assert {r["at"] for r in good.collect()} == {rows[0][0], rows[2][0]}
+    assert {r["at"] for r in bad.collect()} == {rows[1][0], rows[3][0]}

@@ -13,7 +13,7 @@ from kiln.operators.upsert import CurrentTable, merge_latest
 from kiln.plans import layers
 from kiln.sinks.store import LayerStore
 from kiln.sources import ingest
-from kiln.sources.landing import list_landing_files, read_by_name, scan_landing
+from kiln.sources.landing import list_landing_files, read_by_name, read_landed, scan_landing
 
 
 def _write(df, path):
@@ -237,3 +237,18 @@ def test_landing_gaps_from_a_listing(spark):
     listing = spark.createDataFrame(rows, "file_path string, table_name string, size_bytes bigint, modified_at timestamp_ntz")
     gaps = [tuple(r) for r in landing_gaps(listing).collect()]
     assert gaps == [("orders", dt.datetime(2024, 1, 2, 2), dt.datetime(2024, 1, 4, 2), 48.0)]
+
+
+def test_a_mark_from_a_clock_ahead_does_not_outlast_the_next_load(spark, scratch_dir):
+    marks = ingest.MarkStore(spark, f"{scratch_dir}/marks")
+    ahead = dt.datetime(2999, 1, 1)
+    marks.seed(spark.createDataFrame([("t", dt.datetime(2024, 1, 1), ahead)], "table_name string, mark_at timestamp_ntz, updated_on timestamp_ntz"))
+    marks.store("t", dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), 5, "s")
+    assert marks.entries()["t"]["mark_at"] == dt.datetime(2024, 2, 1)
+    assert len({ingest.stamp_now() for _ in range(3)}) > 1
+
+
+def test_undeclared_landed_columns_are_kept(spark, scratch_dir):
+    spark.range(3).selectExpr("id AS customer_id", "'x' AS loyalty_tier").write.parquet(f"{scratch_dir}/landed")
+    df = read_landed(spark, f"{scratch_dir}/landed", "customers")
+    assert df.columns[-1] == "loyalty_tier" and df.first()["loyalty_tier"] == "x"
