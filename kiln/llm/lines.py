@@ -1,122 +1,166 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-A line's tokens are its runs of five words. They are ordered by rarity, judged by the
-rarest word in them. Lines with a Jaccard similarity of 0.75 share one of the first
-quarter of their tokens, so only these are compared, and only where the places and
-the numbers of tokens allow that similarity. Candidates are decided on all tokens.
-Everything is plain DataFrame work.
+A line's tokens are its runs of five words, ordered by how rare they are in the
+corpus. Lines with a Jaccard similarity of 0.75 share one of the first quarter of
+their tokens, so only these are compared, and only where the places and the numbers of
+tokens allow that similarity. Candidates are decided on all tokens. Arrow batches are
+turned into tokens inside tasks; all joining and grouping is plain DataFrame work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.common import written
+from kiln.llm.words import mix, shingle_hashes, word_hashes
 
 PERCENT = 75
-SHINGLE = 5
-FREQUENCY_SLOTS = 4096  # counters of the word frequency table, whatever the corpus
-
-
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, no, words): the words of every line that has any."""
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
-    return lines.select("id", "no", F.split(F.trim(F.translate(F.lower("line"), "\t\v\f\r", "    ")), " +").alias("words")).where("words[0] <> ''")
-
-
-def _slot(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(FREQUENCY_SLOTS))
-
-
-def _rarity_table(lines: DataFrame) -> Column:
-    """For each slot, how often its words occur, as a power of two."""
-    counts = lines.select(F.explode("words").alias("word")).groupBy(_slot(F.col("word")).alias("slot")).count().collect()
-    powers = [0] * FREQUENCY_SLOTS
-    for row in counts:
-        powers[row["slot"]] = row["count"].bit_length()
-    return F.lit(powers)
-
-
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body names it."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def _tokens(words: Column, rarity: Column) -> Column:
-    """Distinct tokens of a line as numbers, rare ones first."""
-
-    def number(words: Column, ranks: Column, i: Column) -> Column:
-        rank = F.array_min(F.slice(ranks, i, SHINGLE)).cast("long")
-        return F.shiftleft(rank, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.slice(words, i, SHINGLE)), 7))
-
-    def numbers(words: Column, ranks: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
-        return F.transform(starts, lambda i: number(words, ranks, i))
-
-    ranked = _bound(words, lambda w: _bound(F.transform(w, lambda x: F.get(rarity, _slot(x))), lambda r: numbers(w, r)))
-    return F.sort_array(F.array_distinct(ranked))
+FREQUENCY_SLOTS = 1 << 16  # counters of the token frequency table, whatever the corpus
+TEXTS_AT_ONCE = 500
+_WORD_STEP = np.uint64(0x9FB21C651E98DF25)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lines of some texts, and for each line its text's row and its number there."""
+    parts = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
+    sizes = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    return parts.flatten(), rows, np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _line_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each line's whole sequence of words; 0 for lines without words."""
+    keys = np.zeros(len(counts), np.uint64)
+    filled = counts > 0
+    if filled.any():
+        starts = np.cumsum(counts) - counts
+        steps = np.cumprod(np.full(int(counts.max()), _WORD_STEP), dtype=np.uint64)
+        sums = np.add.reduceat(words * steps[np.arange(len(words)) - np.repeat(starts, counts)], starts[filled])
+        keys[filled] = mix(sums + counts[filled].astype(np.uint64))
+    return keys
+
+
+def _token_counts(docs: DataFrame) -> np.ndarray:
+    """How often the tokens of each slot occur in the corpus."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FREQUENCY_SLOTS, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                words, _, counts = word_hashes(_split(batch.column(0)[at : at + TEXTS_AT_ONCE])[0])
+                tokens, _ = shingle_hashes(words, counts)
+                total += np.bincount((tokens % np.uint64(FREQUENCY_SLOTS)).astype(np.int64), minlength=FREQUENCY_SLOTS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(FREQUENCY_SLOTS)), pa.array(total)], ["slot", "n"])
+
+    counts = np.zeros(FREQUENCY_SLOTS, np.int64)
+    for row in docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        counts[row.slot] = row.n
+    return counts
+
+
+def _ordered_tokens(lines: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key of each line, distinct tokens of all lines in turn with rare ones first, tokens per line)."""
+    words, _, counts = word_hashes(lines)
+    tokens, sizes = shingle_hashes(words, counts)
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    tokens = (rarity[(tokens % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)] << np.uint64(57)) | (tokens >> np.uint64(7))
+    order = np.lexsort((tokens, of))
+    tokens, of = tokens[order], of[order]
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (of[1:] != of[:-1])
+    return _line_keys(words, counts), tokens[new].astype(np.int64), np.bincount(of[new], minlength=len(sizes))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+
+
+def _signatures(docs: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
+    """(id, no, key, n, prefix) of every line that has words: its number of tokens and the rarest of them."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                lines, rows, numbers = _split(part.column(1))
+                keys, tokens, n = _ordered_tokens(lines, rarity)
+                kept = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
+                at = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
+                prefix = _lists(tokens[at < np.repeat(kept, n)], kept)
+                columns = [part.column(0).take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(keys.astype(np.int64)), pa.array(n, pa.int32()), prefix]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "no", "key", "n", "prefix"]).filter(pa.array(n > 0))
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.select("id", "text").mapInArrow(sign, f"id {kind}, no int, key long, n int, prefix array<long>")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """Lines that match an earlier one; "earlier" goes by document id, then line number.
 
     Two lines match when they have the same words or when the intersection of their
-    tokens is at least ``percent`` of the union. Case and the amount of white space
-    don't count. Returns the id column, line (from 0), and exact. Blank lines, NULL
+    tokens is at least ``percent`` of the union. The case of A-Z and the amount of white
+    space don't count. Returns the id column, line (from 0), and exact. Blank lines, NULL
     and empty texts never match. Ids should be unique.
     """
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = _lines(plain, "id", "text")
-    rarity = _rarity_table(lines)
-    place = F.struct("id", "no")
-
-    keyed = lines.select("id", "no", F.xxhash64("words").alias("key"))
-    firsts = written(keyed.groupBy("key").agg(F.min(place).alias("first")), "first-lines")
-
-    sized = lines.select("id", "no", F.xxhash64("words").alias("key"), _tokens(F.col("words"), rarity).alias("tokens")).withColumn("n", F.size("tokens"))
-    prefix = F.slice("tokens", 1, F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    entries = sized.select("id", "no", "key", "n", F.posexplode(prefix).alias("at", "token"))
-    in_order = Window.partitionBy("token").orderBy("id", "no")
-    earliest = F.first(F.struct("key", "n", "at")).over(in_order)
-    shared = written(entries.withColumn("other", earliest).where("key <> other.key"), "shared-tokens")
+    # slots as powers of two: a token's rank is short enough to lead its number
+    rarity = np.ceil(np.log2(_token_counts(plain) + 1)).astype(np.uint64)
+    lines = written(_signatures(plain, rarity, percent), "line-signatures")
+
+    # equal lines are one from here on; Spark drops most copies before the shuffle
+    by_place = Window.partitionBy("key").orderBy("id", "no")
+    firsts = lines.withColumn("copy", F.row_number().over(by_place)).where("copy = 1")
+    entries = firsts.select("id", "no", "n", F.posexplode("prefix").alias("at", "token"))
+    line = F.struct("id", "no", "n", "at")
+    earliest = F.first(line).over(Window.partitionBy("token").orderBy("id", "no"))
+    shared = written(entries.select("token", line.alias("line"), earliest.alias("other")).where("line <> other"), "shared-tokens")
 
     # what is left after the current pair of places can't be more than the shorter rest
-    rest = lambda a, b: F.least(a["n"] - a["at"], b["n"] - b["at"])
-    possible = lambda a, b: rest(a, b) * (100 + percent) >= percent * (a["n"] + b["n"])
-    both = {"n": F.col("n"), "at": F.col("at")}
+    def possible(a: str, b: str):
+        rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
+        return rest * (100 + percent) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+    place: Callable[[str], object] = lambda name: F.struct(f"{name}.id", f"{name}.no").alias(name)
     # the places count from the first shared token on; an earlier shared one gives the pair its own entry
-    pairs = shared.where(possible(both, F.col("other"))).select("key", F.col("other.key").alias("other")).distinct()
-    near = _matching(pairs, firsts, plain, rarity, percent)
+    near = _matching(shared.where(possible("line", "other")).select(place("line"), place("other")).distinct(), plain, percent)
 
     # lines that the earliest line of their tokens doesn't match may match a later one
-    gone = near.select("key").distinct()
-    left = shared.join(gone, "key", "left_anti").select("token", "key", "n", "at").distinct().alias("a")
-    others = shared.select("token", "key", "n", "at").distinct().alias("b")
-    a, b = ({c: F.col(f"{side}.{c}") for c in ("n", "at")} for side in "ab")
-    more = left.join(others, (F.col("a.token") == F.col("b.token")) & (F.col("a.key") != F.col("b.key")) & possible(a, b))
-    more = more.select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
-    found = near.union(_matching(more, firsts, plain, rarity, percent)).select("key").distinct().withColumn("near", F.lit(True))
-
-    verdict = firsts.join(found, "key", "left")
-    return keyed.join(verdict, "key").where((place != F.col("first")) | F.col("near")).select(F.col("id").alias(id_col), F.col("no").alias("line"), (place != F.col("first")).alias("exact"))
-
-
-def _matching(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
-    """Pairs (key, other) where the other line comes first and is similar enough."""
-    place = lambda side: firsts.select(F.col("key").alias(side), F.col("first").alias(f"first_{side}"))
-    ordered = written(pairs.join(place("key"), "key").join(place("other"), "other").where("first_other < first_key"), "line-pairs")
-    wanted = ordered.select("key", F.col("first_key").alias("first")).union(ordered.select("other", "first_other")).distinct()
-    wanted = wanted.groupBy("first.id").agg(F.collect_list(F.struct("first.no", "key")).alias("wanted"))
-    texts = docs.join(wanted, "id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted"))
-    line = F.struct(F.get("lines", F.col("wanted.no")).alias("line"))
-    words = F.split(F.trim(F.translate(F.lower(line["line"]), "\t\v\f\r", "    ")), " +")
-    sets = written(texts.select(F.col("wanted.key").alias("key"), words.alias("words")).select("key", _tokens(F.col("words"), rarity).alias("tokens")), "line-tokens")
-    sides = ordered.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("tokens").alias("others")), "other")
-    common = F.size(F.array_intersect("tokens", "others"))
-    return written(sides.where(common * 100 >= percent * (F.size("tokens") + F.size("others") - common)).select("key", "other"), "similar-lines")
+    left = shared.select("token", "line", place("line").alias("place")).join(near.select(F.col("line").alias("place")).distinct(), "place", "left_anti")
+    others = shared.select("token", F.col("line").alias("other"))
+    more = left.join(others, "token").where((place("other") < F.col("place")) & possible("line", "other"))
+    more = _matching(more.select(place("line"), place("other")).distinct(), plain, percent)
+
+    found = near.union(more).select("line.id", "line.no").distinct().join(lines.select("id", "no", "key"), ["id", "no"]).select("key", F.lit(True).alias("near"))
+    keys = lines.groupBy("key").agg(F.min(F.struct("id", "no")).alias("first"), F.count(F.lit(1)).alias("copies")).join(found, "key", "left").where("copies > 1 OR near")
+    later = F.struct("id", "no") != F.col("first")
+    return lines.select("id", "no", "key").join(keys, "key").where(later | F.col("near")).select(F.col("id").alias(id_col), F.col("no").alias("line"), later.alias("exact"))
+
+
+def _matching(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (line, other) of places whose lines are similar enough."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                _, values, sizes = _ordered_tokens(part.column(2), np.zeros(FREQUENCY_SLOTS, np.uint64))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), _lists(values, sizes)], ["id", "no", "tokens"])
+
+    pairs = written(pairs, "line-pairs")
+    wanted = pairs.select("line.*").union(pairs.select("other.*")).distinct().groupBy("id").agg(F.collect_list("no").alias("wanted"))
+    texts = docs.join(wanted, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("no"))
+    kind = docs.schema["id"].dataType.simpleString()
+    sets = written(texts.select("id", "no", F.get("lines", "no").alias("line")).mapInArrow(tokens, f"id {kind}, no int, tokens array<long>"), "line-tokens")
+    side = lambda name: sets.select(F.struct("id", "no").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+    common = F.size(F.array_intersect("line_tokens", "other_tokens"))
+    similar = common * 100 >= percent * (F.size("line_tokens") + F.size("other_tokens") - common)
+    return written(pairs.join(side("line"), "line").join(side("other"), "other").where(similar).select("line", "other"), "similar-lines")
 
 
 def without_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
