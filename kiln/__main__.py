@@ -14,6 +14,7 @@ import datetime as _dt
 
 from kiln import retail
 from kiln.jobs.common import landed_tables
+from kiln.operators import marts
 from kiln.plans import layers
 from kiln.session import build_session, utc_now
 from kiln.sinks.store import LayerStore
@@ -43,7 +44,8 @@ def main(argv=None) -> None:
     if args.register:
         for layer in (layers.BRONZE, layers.SILVER):
             store.register(layer, retail.TABLES)
-        store.register(layers.GOLD, ["customer_revenue", "product_sales", "daily_revenue", "orders_by_status", "category_performance"])
+            store.register_quarantine(layer, retail.TABLES)
+        store.register(layers.GOLD, list(marts.MART_ORDER))
     report.orderBy("layer", "table_name").show(100, truncate=False)
 
 

@@ -13,6 +13,7 @@ transactional table format can be used where it is installed.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -120,6 +121,20 @@ class LayerStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{t}")
             self.spark.sql(f"CREATE TABLE {layer}.{t} USING {self.fmt} LOCATION '{self.path(layer, t)}'")
 
+    def register_quarantine(self, layer: str, tables) -> None:
+        """Make ``<layer>.quarantine`` resolvable in SQL: the rejects of all tables, as they are now.
+
+        Each call writes them to a folder of its own and points the table there.
+        """
+        rejects = self.read_quarantine(layer, tables)
+        if rejects is None:
+            return
+        path = f"{self.root}/{layer}/quarantine_tables/{uuid.uuid4().hex}"
+        rejects.write.format(self.fmt).save(path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.quarantine")
+        self.spark.sql(f"CREATE TABLE {layer}.quarantine USING {self.fmt} LOCATION '{path}'")
+
     # -- reports ------------------------------------------------------------
     def count_rows(self, path: str) -> int | None:
         """Rows of every file under ``path`` (any depth), or None when nothing was written there."""

@@ -19,6 +19,7 @@ Both are plain Parquet scans: filters and column pruning reach the reader.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import re
 from collections.abc import Iterable
 
@@ -117,6 +118,39 @@ def list_landing_files(spark: SparkSession, root: str, partitions: int | None =
     return listed if top is None else listed.unionByName(top)
 
 
+def undeclared_columns(spark: SparkSession, folder: str, declared: Iterable[str]) -> list[T.StructField]:
+    """Columns that files under ``folder`` hold beyond the ``declared`` ones, by name.
+
+    Tasks read the files' footers; the driver gets one row per column and type. A
+    column stored with several types is an error: no single scan can read it.
+    """
+
+    def footers(batches):
+        import pandas as pd
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+        from pyspark.sql.pandas.types import from_arrow_type
+
+        for pdf in batches:
+            found = set()
+            for path in pdf["path"]:
+                filesystem, name = pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+                for field in pq.read_schema(name, filesystem=filesystem):
+                    if field.name not in known:
+                        column = T.StructType([T.StructField(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True))])
+                        found.add((field.name, column.json()))
+            yield pd.DataFrame(sorted(found), columns=["name", "column"])
+
+    known = set(declared)
+    # only names and sizes are read of these files
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).where("length > 0").select("path")
+    rows = files.mapInPandas(footers, "name string, column string").distinct().orderBy("name").collect()
+    names = [r.name for r in rows]
+    if len(set(names)) < len(names):
+        raise ValueError(f"columns stored with several types under {folder}: {sorted({n for n in names if names.count(n) > 1})}")
+    return [T.StructType.fromJson(json.loads(r.column))[0] for r in rows]
+
+
 def scan_landing(
     spark: SparkSession,
     root: str,
@@ -128,11 +162,15 @@ def scan_landing(
     Returns None when the table has no folder or no rows, so a caller can
     skip it without failing. ``landed_file`` is the file path relative to ``root``;
     ``landed_row`` the 0-based row position inside that file; ``landed_at`` the
-    file's modification time in UTC wall time.
+    file's modification time in UTC wall time. Where rows carry such columns
+    themselves, those values stay. Columns that nobody declared follow at the end.
     """
     schema = schema or retail.SOURCE_SCHEMAS[table]
     root = root.rstrip("/")
     try:
+        declared = schema.names
+        more = undeclared_columns(spark, f"{root}/{table}", declared)
+        schema = T.StructType([*schema.fields, *more])
         # with a declared schema nothing is inferred: an empty file has no
         # split and is skipped, and _/. marker files are never listed
         raw = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/{table}")
@@ -141,11 +179,18 @@ def scan_landing(
             return None
         raise
     rel = F.regexp_extract(F.col("_metadata.file_path"), r".*/(" + re.escape(table) + r"/.*)$", 1)
+    position = {
+        "landed_file": rel,
+        "landed_row": F.col("_metadata.row_index").cast(T.LongType()),
+        "landed_at": F.col("_metadata.file_modification_time").cast(T.TimestampNTZType()),
+    }
+    types = {"landed_file": "string", "landed_row": "bigint", "landed_at": "timestamp_ntz"}
+    carried = {f.name: F.col(f.name).cast(types[f.name]) for f in more if f.name in position}
+    extra = [f.name for f in more if f.name not in position]
     out = raw.select(
-        *[F.col(f.name) for f in schema.fields],
-        rel.alias("landed_file"),
-        F.col("_metadata.row_index").cast(T.LongType()).alias("landed_row"),
-        F.col("_metadata.file_modification_time").cast(T.TimestampNTZType()).alias("landed_at"),
+        *[F.col(f"`{c}`") for c in declared],
+        *[(F.coalesce(carried[c], here) if c in carried else here).alias(c) for c, here in position.items()],
+        *[F.col(f"`{c}`") for c in extra],
     )
     return None if out.isEmpty() else out
 

@@ -252,3 +252,30 @@ def test_undeclared_landed_columns_are_kept(spark, scratch_dir):
     spark.range(3).selectExpr("id AS customer_id", "'x' AS loyalty_tier").write.parquet(f"{scratch_dir}/landed")
     df = read_landed(spark, f"{scratch_dir}/landed", "customers")
     assert df.columns[-1] == "loyalty_tier" and df.first()["loyalty_tier"] == "x"
+
+
+def test_undeclared_columns_reach_bronze_and_its_sql_quarantine(spark, scratch_dir):
+    from kiln.sources.landing import scan_landing_area
+
+    root = os.path.join(scratch_dir, "landing")
+    for load, rows, schema in (
+        ("01", [(1, "Books")], "category_id long, category_name string"),
+        ("02", [(2, "Toys", "red"), (None, "Games", "blue")], "category_id long, category_name string, shelf string"),
+    ):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/categories/load={load}")
+    open(f"{root}/categories/load=02/empty.parquet", "w").close()
+    landed = scan_landing_area(spark, root)
+    store = LayerStore(spark, os.path.join(scratch_dir, "lake"))
+    layers.run_bronze(spark, landed, store)
+    assert {(r.category_id, r.shelf) for r in store.table("bronze", "categories").collect()} == {(1, None), (2, "red")}
+    for _ in range(2):  # a second call shows the quarantine as it is then
+        store.register_quarantine("bronze", ["categories"])
+        assert [r.shelf for r in spark.sql("SELECT shelf FROM bronze.quarantine").collect()] == ["blue"]
+
+
+def test_landing_position_that_rows_carry_stays(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "landing")
+    rows = [(1, "Books", dt.datetime(2024, 5, 1))]
+    spark.createDataFrame(rows, "category_id long, category_name string, landed_at timestamp_ntz").write.parquet(f"{root}/categories/load=01")
+    row = scan_landing(spark, root, "categories").first()
+    assert row.landed_at == dt.datetime(2024, 5, 1) and row.landed_file.startswith("categories/load=01/")
