@@ -468,13 +468,9 @@ SILVER_CASCADE_SQL = silver_ctes(DEFAULT_AS_OF, cascade=True) + "\nUNION ALL\n".
 def _gold_counts_sql() -> str:
     from kiln.jobs import mart_jobs
 
-    marts_sql = {
-        "customer_revenue": mart_jobs.CUSTOMER_REVENUE_SQL,
-        "product_sales": mart_jobs.PRODUCT_SALES_SQL,
-        "daily_revenue": mart_jobs.DAILY_REVENUE_SQL,
-        "orders_by_status": mart_jobs.ORDERS_BY_STATUS_SQL,
-        "category_performance": mart_jobs.CATEGORY_PERFORMANCE_SQL,
-    }
+    per_row_of = {"customer_revenue": "customers", "product_sales": "products", "category_performance": "categories"}
+    marts_sql = {name: silver_ctes(DEFAULT_AS_OF, [t]) + f"SELECT * FROM silver_{t}" for name, t in per_row_of.items()}
+    marts_sql |= {"daily_revenue": mart_jobs.DAILY_REVENUE_SQL, "orders_by_status": mart_jobs.ORDERS_BY_STATUS_SQL}
     return {name: f"SELECT {lit(name)} AS mart_name, count(*) AS row_count FROM ({sql})" for name, sql in marts_sql.items()}
 
 

@@ -46,4 +46,4 @@ def test_job_matches_sql(spark, data_dir, sub, module, job):
 
 def test_every_query_job_is_covered():
     names = {job for _, job in CASES}
-    assert {"customer_revenue", "silver_orders", "bronze_checks", "incremental_load"} <= names
+    assert {"daily_revenue", "silver_orders", "bronze_checks", "incremental_load"} <= names
