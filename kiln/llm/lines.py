@@ -127,14 +127,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return rest * (100 + percent) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
     place: Callable[[str], object] = lambda name: F.struct(f"{name}.id", f"{name}.no").alias(name)
+    # both comparisons below take their tokens from here, so texts are read and moved once
+    sets = _token_sets(shared.select("line.id", "line.no").union(shared.select("other.id", "other.no")).distinct(), plain)
     # the places count from the first shared token on; an earlier shared one gives the pair its own entry
-    near = _matching(shared.where(possible("line", "other")).select(place("line"), place("other")).distinct(), plain, percent)
+    near = _matching(shared.where(possible("line", "other")).select(place("line"), place("other")).distinct(), sets, percent)
 
     # lines that the earliest line of their tokens doesn't match may match a later one
     left = shared.select("token", "line", place("line").alias("place")).join(near.select(F.col("line").alias("place")).distinct(), "place", "left_anti")
     others = shared.select("token", F.col("line").alias("other"))
     more = left.join(others, "token").where((place("other") < F.col("place")) & possible("line", "other"))
-    more = _matching(more.select(place("line"), place("other")).distinct(), plain, percent)
+    more = _matching(more.select(place("line"), place("other")).distinct(), sets, percent)
 
     found = near.union(more).select("line.id", "line.no").distinct().join(lines.select("id", "no", "key"), ["id", "no"]).select("key", F.lit(True).alias("near"))
     keys = lines.groupBy("key").agg(F.min(F.struct("id", "no")).alias("first"), F.count(F.lit(1)).alias("copies")).join(found, "key", "left").where("copies > 1 OR near")
@@ -142,8 +144,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return lines.select("id", "no", "key").join(keys, "key").where(later | F.col("near")).select(F.col("id").alias(id_col), F.col("no").alias("line"), later.alias("exact"))
 
 
-def _matching(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (line, other) of places whose lines are similar enough."""
+def _token_sets(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, no, tokens) of the lines at the given places."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,11 +154,15 @@ def _matching(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 _, values, sizes = _ordered_tokens(part.column(2), np.zeros(FREQUENCY_SLOTS, np.uint64))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), _lists(values, sizes)], ["id", "no", "tokens"])
 
-    pairs = written(pairs, "line-pairs")
-    wanted = pairs.select("line.*").union(pairs.select("other.*")).distinct().groupBy("id").agg(F.collect_list("no").alias("wanted"))
+    # numbers of lines are short enough to be hashed; texts then needn't be sorted for the join
+    wanted = places.groupBy("id").agg(F.collect_list("no").alias("wanted")).hint("shuffle_hash")
     texts = docs.join(wanted, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("no"))
     kind = docs.schema["id"].dataType.simpleString()
-    sets = written(texts.select("id", "no", F.get("lines", "no").alias("line")).mapInArrow(tokens, f"id {kind}, no int, tokens array<long>"), "line-tokens")
+    return written(texts.select("id", "no", F.get("lines", "no").alias("line")).mapInArrow(tokens, f"id {kind}, no int, tokens array<long>"), "line-tokens")
+
+
+def _matching(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (line, other) of places whose lines are similar enough."""
     side = lambda name: sets.select(F.struct("id", "no").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     common = F.size(F.array_intersect("line_tokens", "other_tokens"))
     similar = common * 100 >= percent * (F.size("line_tokens") + F.size("other_tokens") - common)
