@@ -256,14 +256,21 @@ def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT, id_col: st
 
     # members of a group that no link has joined yet may still link with each other
     joined = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    known = nodes.join(joined, F.col("key") == F.col("node"), "left").select("key", "n", "bits", F.coalesce("component", "key").alias("component"))
-    open_groups = (
+    known = nodes.join(joined, F.col("key") == F.col("node"), "left").select("key", F.coalesce("component", "key").alias("component"))
+    unjoined = (
         groups.where(F.size("members") > 2)
         .select(F.xxhash64("members").alias("group"), F.explode("members").alias("key"))
         .join(known, "key")
         .groupBy("group")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.collect_list(F.struct("key", "component", "n", "bits")).alias("members"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.collect_list(F.struct("key", "component")).alias("members"))
         .where("low <> high")
+    )
+    # bit maps are large: only the members of these groups take theirs along
+    open_groups = (
+        unjoined.select("group", F.inline("members"))
+        .join(nodes.select("key", "n", "bits"), "key")
+        .groupBy("group")
+        .agg(F.collect_list(F.struct("key", "component", "n", "bits")).alias("members"))
         .select("members")
     )
 
