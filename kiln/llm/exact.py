@@ -64,7 +64,8 @@ def deduplicate_batch(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_
     """Group equal texts of a snapshot and a new batch; the largest id of a group stays.
 
     Texts are equal when identical after lower-casing A-Z only; NULL equals the
-    empty text. Ids must be unique over both tables. Returns for every row of both:
+    empty text. Ids must be unique over both tables. A row whose id is NULL stays only if
+    no row of its group has an id; its text can't be looked up, so its digest decides. Returns for every row of both:
     the id column, keep_id, group_size, kept and text_sha256.
     """
     digests = written(
@@ -83,7 +84,8 @@ def deduplicate_batch(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_
     # the digests found grow with the snapshot: their texts are always joined by a shuffle
     ours = found.hint("merge").join(batch.select(F.col(id_col).alias("top_id"), text.alias("new_text")), "top_id")
     both = ours.hint("merge").join(snapshot.select(F.col(id_col).alias("old_id"), text.alias("old_text")), "old_id")
-    same = written(both.where(_same_text("new_text", "old_text")).select("digest", "top_id", "old_id"), "equal-texts")
+    equal = both.where(_same_text("new_text", "old_text")).select("digest")
+    same = written(equal.union(found.where("top_id IS NULL OR old_id IS NULL").select("digest")), "equal-texts")
 
     joined = same.select("digest", F.lit(True).alias("shared"))
     groups = (
@@ -94,7 +96,7 @@ def deduplicate_batch(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_
     groups = groups.withColumnRenamed("digest", "of")
     rows = digests.join(groups, (F.col("digest") == F.col("of")) & (F.col("side").isNull() | (F.col("side") == F.col("new"))))
     return rows.select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
+        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 

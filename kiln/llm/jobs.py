@@ -33,11 +33,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of equal texts. The upper half of the id range is the snapshot, the rest the new batch."""
+    """Groups of equal texts. The upper half of the id range is the snapshot, the rest the new batch, rows without an id too."""
     docs = table(spark, folder, "documents")
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     middle = 0 if low is None else (low + high) // 2
-    return exact.deduplicate_batch(docs.where(F.col("doc_id") > middle), docs.where(F.col("doc_id") <= middle))
+    return exact.deduplicate_batch(docs.where(F.col("doc_id") > middle), docs.where((F.col("doc_id") <= middle) | F.col("doc_id").isNull()))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from kiln.llm import exact, fuse
+from kiln.llm import exact, fuse, jobs
 
 
 def test_filter_has_no_false_negative_and_few_false_positives():
@@ -34,6 +34,13 @@ def test_groups_match_plain_grouping(spark, monkeypatch):
             assert tuple(out[i]) == (i, max(ids), len(ids), i == max(ids), hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_rows_without_an_id_stay_in_the_result(spark, scratch_dir):
+    rows = [(None, "a"), (None, "own"), (1, "b"), (8, "A"), (9, "c")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in jobs.exact_duplicates(spark, scratch_dir).collect()}
+    assert found == {(None, 8, 2, False), (None, None, 1, True), (1, 1, 1, True), (8, 8, 2, True), (9, 9, 1, True)}
+
+
 def test_empty_sides(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "A")], "doc_id long, text string")
     none = docs.where("doc_id > 9")
