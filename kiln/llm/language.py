@@ -2,7 +2,7 @@
 
 Training counts the n-grams of each language and keeps those that make up a
 stated share of it, so a language's set has a fixed largest size. All sets lie in
-one table of 64-bit words: bit ``l`` of a word belongs to language ``l``. The AND of
+one table with a 64-bit word for every 64 languages in each slot, a bit for each language. The AND of
 an n-gram's words gives all languages that contain it. For a text, the set bits are
 counted by language, freed of the expected false positives and compared with what
 the language's own texts reach.
@@ -32,7 +32,7 @@ UNKNOWN = "und"
 @dataclass
 class LanguageModel:
     languages: list[str]
-    table: np.ndarray  # 2^SLOT_BITS words, one bit per language
+    table: np.ndarray  # 2^SLOT_BITS rows of words, one bit per language
     false_rate: np.ndarray  # chance that a foreign n-gram passes, by language
     reach: np.ndarray  # share of a language's own n-grams that are in its set
 
@@ -69,7 +69,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn the n-grams of up to 64 languages from all labelled rows.
+    """Learn the n-grams of each language from all labelled rows.
 
     Rows without text or language teach nothing. The driver gets only the kept
     n-grams, whose number the least share bounds.
@@ -90,15 +90,13 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     counts = written(counts, "language-ngrams")
     totals = {r.lang: r.total for r in counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
     languages = sorted(totals)
-    if len(languages) > 64:
-        raise ValueError(f"at most 64 languages fit the filter's words, the table has {len(languages)}")
-    table, reach = np.zeros(1 << SLOT_BITS, np.uint64), np.ones(max(1, len(languages)))
+    table, reach = np.zeros((1 << SLOT_BITS, len(languages) // 64 + 1), np.uint64), np.ones(max(1, len(languages)))
     for n, lang in enumerate(languages):
         kept = counts.where((F.col("lang") == lang) & (F.col("n") >= LEAST_SHARE * totals[lang])).select("gram", "n").toArrow()
         reach[n] = max(pc.sum(kept.column("n")).as_py() or 0, 1) / totals[lang]
         for slots in _slots(kept.column("gram").to_numpy()):
-            table[slots] |= np.uint64(1 << n)
-    filled = np.array([np.count_nonzero(table & np.uint64(1 << n)) / len(table) for n in range(len(reach))])
+            table[slots, n // 64] |= np.uint64(1 << n % 64)
+    filled = np.array([np.count_nonzero(table[:, n // 64] & np.uint64(1 << n % 64)) / len(table) for n in range(len(reach))])
     return LanguageModel(languages, table, filled**HASHES, reach)
 
 
@@ -108,7 +106,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     A text that is NULL or has no letter gets ``und`` and score 0, as does every text
     when no language was learned. Ties go to the first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB, whatever the corpus
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB for every 64 languages, whatever the corpus
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -116,11 +114,11 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             best = np.full(batch.num_rows, -1)
             score = np.zeros(batch.num_rows)
             for first, grams, own in _grams(batch.column(1)):
-                words = np.bitwise_and.reduce([model.table[x] for x in _slots(grams)]) if len(grams) else np.zeros(0, np.uint64)
+                words = np.bitwise_and.reduce([model.table[x] for x in _slots(grams)]) if len(grams) else np.zeros((0, model.table.shape[1]), np.uint64)
                 ends = np.cumsum(own)
                 found = np.zeros((len(own), len(model.reach)))
                 for n in range(len(model.languages)):
-                    hits = np.concatenate([[0], np.cumsum((words >> np.uint64(n)) & np.uint64(1), dtype=np.int64)])
+                    hits = np.concatenate([[0], np.cumsum((words[:, n // 64] >> np.uint64(n % 64)) & np.uint64(1), dtype=np.int64)])
                     right = (hits[ends] - hits[ends - own] - own * model.false_rate[n]) / (1 - model.false_rate[n])
                     found[:, n] = np.maximum(right, 0) / model.reach[n]
                 # what all languages share says nothing; the rest is each one's evidence

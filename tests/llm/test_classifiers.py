@@ -35,6 +35,15 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    rng = random.Random(4)
+    words = {f"l{n:02}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7)) for _ in range(12)] for n in range(66)}
+    rows = [(n, sentence(rng, words[lang]), lang) for n, lang in enumerate(words)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, language.train(docs)).collect()}
+    assert found == {n: lang for n, _, lang in rows}
+
+
 def toxic_examples(rng, n):
     rows = []
     for i in range(n):
