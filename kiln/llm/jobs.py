@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import bpe, exact, jaccard, language, lines, packing, passages, quality, toxicity, vectors
+from kiln.llm import bpe, exact, fim, jaccard, language, leaks, lines, packing, passages, quality, toxicity, vectors
 from kiln.llm.common import crc_bucket, table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -81,3 +81,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of documents that repeat an earlier line, exactly or nearly."""
     return lines.repeated_lines(table(spark, folder, "documents"))
+
+
+def leaked_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that benchmark items have too, and digests of the items found."""
+    found = leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated")
+    )
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, cuts and digests of every document rearranged for infilling, and of the text rebuilt from that."""
+    arranged = fim.rearrange(fim.stored(table(spark, folder, "documents")))
+    return fim.text_digests(arranged).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
