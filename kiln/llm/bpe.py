@@ -18,11 +18,13 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from kiln.llm.words import buffers
 
@@ -54,10 +56,23 @@ class Bpe:
     """
 
     def __init__(self, path: str):
+        self.path = path
         self.tokenizer = _fast_tokenizer(path)
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """The file in a slower library, which takes white space of any length."""
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, text: str) -> bytes:
-        return self.tokenizer.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        try:
+            ids = self.tokenizer.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of about a million white-space characters exhausts the split rule's stack
+            ids = np.array(self.patient.encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
 
     def decode(self, ids: bytes) -> str:
         return self.tokenizer.decode_bytes(memoryview(ids).cast("I").tolist()).decode(errors="replace")

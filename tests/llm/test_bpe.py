@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from kiln.llm import bpe
+from kiln.llm import bpe, packing
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -43,6 +43,18 @@ def test_shared_passages_give_shared_chunks():
     assert len(chunks[0] & chunks[1]) >= len(chunks[0]) - 2
 
 
+def test_very_long_white_space_equals_the_tokenizer(spark):
+    texts = [f"before{x * 1_500_000}after it" for x in (" ", "\t", "\n")] + ["\n \t" * 500_000]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    expected = Tokenizer.from_file(FILE)
+    pieces = packing.pack_documents(docs, FILE).select("doc_id", "doc_tokens").distinct().collect()
+    rows = {r.doc_id: bytes(r.ids) for r in bpe.encode_documents(docs, FILE).collect()}
+    for i, text in enumerate(texts):
+        ids = expected.encode(text, add_special_tokens=False).ids
+        assert list(memoryview(rows[i]).cast("I")) == ids
+        assert {r.doc_tokens for r in pieces if r.doc_id == i} == {len(ids) + 1}
+
+
 @pytest.mark.parametrize("rows", [0, 3])
 def test_digests_of_empty_and_repeated_rows(spark, rows):
     docs = spark.createDataFrame([(1, "same text")] * rows, "doc_id long, text string")
