@@ -165,8 +165,7 @@ def run_silver(
     run_at = run_at or utc_now()
     rules = dict(rules or retail.SILVER_RULES)
     # the quarantine holds this run only; cleared whole first, so that a run that fails leaves no older rejects
-    for table in retail.TABLES:
-        store.replace_quarantine(SILVER, table, spark.createDataFrame([], TAG_SCHEMA))
+    in_parallel(lambda table: store.replace_quarantine(SILVER, table, spark.createDataFrame([], TAG_SCHEMA)), retail.TABLES)
 
     def one(table):
         r = rules[table]
@@ -225,20 +224,23 @@ def run_gold(spark: SparkSession, store: LayerStore, ordered: bool = False) -> D
 
 # -- reports ----------------------------------------------------------------
 
-def layer_row_counts(spark: SparkSession, store: LayerStore, layers=(BRONZE, SILVER, GOLD)) -> DataFrame:
-    """Rows of every written table per layer; bronze and silver also report 'quarantine'.
+def layer_row_counts(spark: SparkSession, store: LayerStore, layers=(BRONZE, SILVER, GOLD), tables=retail.TABLES) -> DataFrame:
+    """Rows of every table per layer; bronze and silver also report 'quarantine'.
 
-    Row counts of Parquet come from file footers; the tables are counted
-    concurrently.
+    A table that was never written is reported with a NULL count. Row counts of
+    Parquet come from file footers; the tables are counted concurrently.
     """
     items = []
     for layer in layers:
-        names = list(marts.MART_ORDER) if layer == GOLD else list(retail.TABLES)
-        items += [(layer, t, store.path(layer, t)) for t in names]
+        items += [(layer, t) for t in (marts.MART_ORDER if layer == GOLD else tables)]
         if layer != GOLD:
-            items += [(layer, "quarantine", f"{store.root}/{layer}/quarantine")]
-    counted = in_parallel(lambda item: store.count_rows(item[2]), items)
-    rows = [(layer, t, n) for (layer, t, _), n in zip(items, counted) if n is not None]
+            items += [(layer, "quarantine")]
+
+    def count(item):
+        layer, name = item
+        return store.quarantine_rows(layer, tables) if name == "quarantine" else store.row_count(layer, name)
+
+    rows = [(*item, n) for item, n in zip(items, in_parallel(count, items))]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 

@@ -1,14 +1,13 @@
-"""Layer tables on shared storage: ``<root>/<layer>/<table>`` Parquet folders.
+"""Layer tables on shared storage: ``<root>/<layer>/<table>/version-<n>`` Parquet folders.
 
-* A layer table is replaced whole on each run (Spark's overwrite mode).
+* A run replaces a layer table with a new version, in one step at the end of
+  its write. Earlier versions stay readable, and a failed write changes nothing.
 * A layer's quarantine keeps one folder per source table, so rejected rows of
   differently shaped tables sit side by side; reading it unions them by
   column name, NULL where a table lacks a column. Bronze appends one
   sub-folder per run (``run=<stamp>``, replaced if that run is retried, so a
   retry never doubles rows); silver replaces its quarantine on every run.
-
-Parquet overwrites are not atomic; the format is a setting so a
-transactional table format can be used where it is installed.
+* A table belongs either to runs or to a stream, which keeps its own folders.
 """
 
 from __future__ import annotations
@@ -21,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.checks import TAG_COLUMNS
+from kiln.sinks import versions
+from kiln.sinks.versions import absent
 
-
-def _absent(exc: AnalysisException) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+VERSION = "version-"
 
 
 class LayerStore:
@@ -40,23 +38,29 @@ class LayerStore:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def _replace(self, path: str, df: DataFrame) -> str:
+        known = versions.numbers(self.spark, path, VERSION, complete=False)
+        folder = f"{path}/{VERSION}{(known[-1] if known else 0) + 1:06d}"
+        versions.save(df, folder, self.fmt)
+        return folder
+
+    def _version_folder(self, path: str, back: int = 0) -> str | None:
+        known = versions.numbers(self.spark, path, VERSION)
+        return f"{path}/{VERSION}{known[-1 - back]:06d}" if len(known) > back else None
+
     def write_table(self, layer: str, table: str, df: DataFrame) -> None:
-        """Replace ``<layer>.<table>`` with ``df``, schema included."""
-        df.write.format(self.fmt).mode("overwrite").save(self.path(layer, table))
+        """Replace ``<layer>.<table>`` with ``df``, schema included; the version before stays readable."""
+        self._replace(self.path(layer, table), df)
 
-    def read_table(self, layer: str, table: str) -> DataFrame | None:
-        """The table, or None when it was never written."""
-        try:
-            return self.spark.read.format(self.fmt).load(self.path(layer, table))
-        except AnalysisException as exc:
-            if _absent(exc):
-                return None
-            raise
+    def read_table(self, layer: str, table: str, back: int = 0) -> DataFrame | None:
+        """The table as ``back`` complete versions ago, or None when there is no such version."""
+        folder = self._version_folder(self.path(layer, table), back)
+        return None if folder is None else self.spark.read.format(self.fmt).load(folder)
 
-    def table(self, layer: str, table: str) -> DataFrame:
-        df = self.read_table(layer, table)
+    def table(self, layer: str, table: str, back: int = 0) -> DataFrame:
+        df = self.read_table(layer, table, back)
         if df is None:
-            raise FileNotFoundError(f"table {layer}.{table} does not exist under {self.root}")
+            raise FileNotFoundError(f"table {layer}.{table} does not exist under {self.root}{f' {back} versions ago' if back else ''}")
         return df
 
     # -- quarantine ---------------------------------------------------------
@@ -71,11 +75,13 @@ class LayerStore:
 
     def replace_quarantine(self, layer: str, table: str, rejects: DataFrame) -> str:
         """Replace every earlier run's rejects of ``table`` with this run's. Returns the folder."""
-        path = self.quarantine_path(layer, table)
-        rejects.write.format(self.fmt).mode("overwrite").save(path)
-        return path
+        return self._replace(self.quarantine_path(layer, table), rejects)
 
     def read_quarantine_of(self, layer: str, table: str) -> DataFrame | None:
+        """One table's rejects: the last version of a replaced quarantine, every run of an appended one."""
+        replaced = self._version_folder(self.quarantine_path(layer, table))
+        if replaced:
+            return self.spark.read.format(self.fmt).load(replaced)
         try:
             return (
                 self.spark.read.format(self.fmt)
@@ -84,7 +90,7 @@ class LayerStore:
                 .load(self.quarantine_path(layer, table))
             )
         except AnalysisException as exc:
-            if _absent(exc):
+            if absent(exc):
                 return None
             raise
 
@@ -112,14 +118,15 @@ class LayerStore:
         """Make ``<layer>.<table>`` resolvable in SQL for the written tables.
 
         Creates the layer's namespace if missing and (re)defines each table
-        over its folder; the data stays where it was written.
+        over its current version; call it again after a run to show the new one.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for t in tables:
-            if self.read_table(layer, t) is None:
+            folder = self._version_folder(self.path(layer, t))
+            if folder is None:
                 continue
             self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{t}")
-            self.spark.sql(f"CREATE TABLE {layer}.{t} USING {self.fmt} LOCATION '{self.path(layer, t)}'")
+            self.spark.sql(f"CREATE TABLE {layer}.{t} USING {self.fmt} LOCATION '{folder}'")
 
     def register_quarantine(self, layer: str, tables) -> None:
         """Make ``<layer>.quarantine`` resolvable in SQL: the rejects of all tables, as they are now.
@@ -136,14 +143,10 @@ class LayerStore:
         self.spark.sql(f"CREATE TABLE {layer}.quarantine USING {self.fmt} LOCATION '{path}'")
 
     # -- reports ------------------------------------------------------------
-    def count_rows(self, path: str) -> int | None:
-        """Rows of every file under ``path`` (any depth), or None when nothing was written there."""
-        try:
-            return self.spark.read.format(self.fmt).option("recursiveFileLookup", "true").load(path).count()
-        except AnalysisException as exc:
-            if _absent(exc):
-                return None
-            raise
+    def quarantine_rows(self, layer: str, tables) -> int | None:
+        """Rows of the layer's quarantine, or None when nothing was ever written there."""
+        parts = [q for q in (self.read_quarantine_of(layer, t) for t in tables) if q is not None]
+        return sum(q.count() for q in parts) if parts else None
 
     def row_count(self, layer: str, table: str) -> int | None:
         df = self.read_table(layer, table)

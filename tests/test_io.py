@@ -78,6 +78,28 @@ def test_rejecting_every_row_leaves_an_empty_table(spark, scratch_dir):
     assert store.row_count("bronze", "categories") == 0
 
 
+def test_a_failed_write_leaves_the_last_version(spark, scratch_dir):
+    store = LayerStore(spark, scratch_dir)
+    for n in (1, 2):
+        store.write_table("gold", "daily_revenue", spark.createDataFrame([(n,)], "total_orders bigint"))
+    half = spark.range(0, 100, 1, 4).selectExpr("CASE WHEN id < 75 THEN id ELSE id / (id - 90) END AS total_orders")  # fails in its last part
+    with pytest.raises(Exception):
+        store.write_table("gold", "daily_revenue", half)
+    assert store.table("gold", "daily_revenue").first()[0] == 2
+    assert store.table("gold", "daily_revenue", back=1).first()[0] == 1
+    assert store.read_table("gold", "daily_revenue", back=2) is None
+    store.write_table("gold", "daily_revenue", spark.createDataFrame([(4,)], "total_orders bigint"))
+    assert [store.table("gold", "daily_revenue", back=n).first()[0] for n in range(3)] == [4, 2, 1]
+
+
+def test_absent_tables_are_reported_without_a_count(spark, data_dir, scratch_dir):
+    store = LayerStore(spark, scratch_dir)
+    layers.run_bronze(spark, landed_tables(spark, os.path.join(data_dir, "sf0.001"), ["customers"]), store)
+    counts = {(r.layer, r.table_name): r.row_count for r in layers.layer_row_counts(spark, store).collect()}
+    assert len(counts) == 17 and counts["bronze", "customers"] > 0 and counts["bronze", "quarantine"] > 0
+    assert {n for key, n in counts.items() if key not in (("bronze", "customers"), ("bronze", "quarantine"))} == {None}
+
+
 def test_gold_needs_every_silver_input(spark, scratch_dir):
     store = LayerStore(spark, scratch_dir)
     with pytest.raises(FileNotFoundError):
@@ -217,8 +239,8 @@ def test_command_line_runs_all_layers(spark, data_dir, scratch_dir, capsys):
     assert "customer_revenue" in out and "quarantine" in out
     latest = os.path.join(scratch_dir, "latest")
     main(["run", "--landed", os.path.join(data_dir, "sf0.001"), "--lake", latest, "--as-of", "2025-07-01T00:00:00", "--keep-last"])
-    first = spark.read.parquet(os.path.join(scratch_dir, "bronze", "orders"))
-    last = spark.read.parquet(os.path.join(latest, "bronze", "orders"))
+    first = LayerStore(spark, scratch_dir).table("bronze", "orders")
+    last = LayerStore(spark, latest).table("bronze", "orders")
     assert first.count() == last.count()
     assert first.agg({"landed_file": "max"}).first()[0] <= last.agg({"landed_file": "max"}).first()[0]
 
