@@ -25,22 +25,55 @@ def _regrouped_total(name: str) -> F.Column:
     return F.sum(name).cast(T.DecimalType(28, 2))
 
 
-def _order_measures(orders: DataFrame, *group_cols) -> DataFrame:
+# -- totals -------------------------------------------------------------------
+# The gold marts are made of a few totals of orders and order lines. Totals of
+# disjoint sets of rows add up, so a mart can also follow from stored totals and
+# those of new rows alone.
+
+def order_totals(orders: DataFrame, *group_cols) -> DataFrame:
+    """Orders, revenue and latest date per group, and how many orders have an amount."""
     return orders.groupBy(*group_cols).agg(
         F.count("order_id").alias("total_orders"),
         F.sum("total_amount").alias("total_revenue"),
         F.count("total_amount").alias("_amounts"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
+def line_totals(order_items: DataFrame) -> DataFrame:
+    """Order lines, units and revenue per product."""
+    return order_items.groupBy("product_id").agg(
+        F.count("order_item_id").alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_total").alias("revenue"),
     )
 
 
+TOTALS = {
+    "orders_by_customer": ("orders", lambda orders: order_totals(orders, "customer_id")),
+    "orders_by_day": ("orders", lambda orders: order_totals(orders, calendar_day("order_date").alias("order_day"))),
+    "orders_by_status": ("orders", lambda orders: order_totals(orders, "status")),
+    "lines_by_product": ("order_items", line_totals),
+}
+
+
+def add_totals(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Totals of two disjoint sets of rows, grouped by their first column, as one."""
+    key, *measures = a.columns
+
+    def both(name: str) -> F.Column:
+        total = F.max(name) if name.startswith("last_") else F.sum(name)
+        return total.cast(a.schema[name].dataType).alias(name)
+
+    return a.unionByName(b).groupBy(key).agg(*[both(m) for m in measures])
+
+
 def customer_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders and revenue per customer, customers without orders included."""
-    per_customer = orders.groupBy("customer_id").agg(
-        F.count("order_id").alias("total_orders"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.count("total_amount").alias("_amounts"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    return _customer_revenue(customers, order_totals(orders, "customer_id"))
+
+
+def _customer_revenue(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
     return (
         customers.select("customer_id", "first_name", "last_name", "email", "country", "city")
         .join(per_customer, "customer_id", "left")
@@ -54,19 +87,15 @@ def customer_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _line_measures(order_items: DataFrame) -> DataFrame:
-    return order_items.groupBy("product_id").agg(
-        F.count("order_item_id").alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("revenue"),
-    )
-
-
 def product_sales(products: DataFrame, order_items: DataFrame) -> DataFrame:
     """Lines, units and revenue per product, unsold products included."""
+    return _product_sales(products, line_totals(order_items))
+
+
+def _product_sales(products: DataFrame, per_product: DataFrame) -> DataFrame:
     return (
         products.select("product_id", "product_name", F.col("price").alias("unit_price"), "stock_qty")
-        .join(_line_measures(order_items), "product_id", "left")
+        .join(per_product, "product_id", "left")
         .select(
             "product_id", "product_name", "unit_price", "stock_qty",
             F.coalesce(F.col("lines"), F.lit(0)).alias("times_ordered"),
@@ -76,27 +105,32 @@ def product_sales(products: DataFrame, order_items: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue(orders: DataFrame) -> DataFrame:
-    """Orders and revenue per calendar day of ``order_date``; NULL dates form one group."""
-    return _order_measures(orders, calendar_day("order_date").alias("order_day")).select(
-        "order_day", "total_orders", "total_revenue",
+def _order_mart(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        totals.columns[0], "total_orders", "total_revenue",
         mean_of(F.col("total_revenue"), F.col("_amounts")).alias("avg_order_value"),
     )
 
 
+def daily_revenue(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per calendar day of ``order_date``; NULL dates form one group."""
+    return _order_mart(order_totals(orders, calendar_day("order_date").alias("order_day")))
+
+
 def orders_by_status(orders: DataFrame) -> DataFrame:
     """Orders and revenue per status exactly as stored (case and blanks count)."""
-    return _order_measures(orders, "status").select(
-        "status", "total_orders", "total_revenue",
-        mean_of(F.col("total_revenue"), F.col("_amounts")).alias("avg_order_value"),
-    )
+    return _order_mart(order_totals(orders, "status"))
 
 
 def category_performance(categories: DataFrame, products: DataFrame, order_items: DataFrame) -> DataFrame:
     """Order lines (not distinct orders), units and revenue per category, empty ones included."""
+    return _category_performance(categories, products, line_totals(order_items))
+
+
+def _category_performance(categories: DataFrame, products: DataFrame, per_product: DataFrame) -> DataFrame:
     per_category = (
         products.select("product_id", "category_id")
-        .join(_line_measures(order_items), "product_id")
+        .join(per_product, "product_id")
         .groupBy("category_id")
         .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), _regrouped_total("revenue").alias("revenue"))
     )
@@ -131,17 +165,31 @@ def sorted_mart(name: str, df: DataFrame) -> DataFrame:
 
 def gold_marts(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five gold marts from the five silver tables."""
+    return marts_of_totals(silver, {name: total(silver[table]) for name, (table, total) in TOTALS.items()})
+
+
+def marts_of_totals(silver: dict[str, DataFrame], totals: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five gold marts from silver customers, products and categories and the stored ``TOTALS``."""
     return {
-        "customer_revenue": customer_revenue(silver["customers"], silver["orders"]),
-        "product_sales": product_sales(silver["products"], silver["order_items"]),
-        "daily_revenue": daily_revenue(silver["orders"]),
-        "orders_by_status": orders_by_status(silver["orders"]),
-        "category_performance": category_performance(
-            silver["categories"], silver["products"], silver["order_items"]
-        ),
+        "customer_revenue": _customer_revenue(silver["customers"], totals["orders_by_customer"]),
+        "product_sales": _product_sales(silver["products"], totals["lines_by_product"]),
+        "daily_revenue": _order_mart(totals["orders_by_day"]),
+        "orders_by_status": _order_mart(totals["orders_by_status"]),
+        "category_performance": _category_performance(silver["categories"], silver["products"], totals["lines_by_product"]),
     }
 
 
+def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two versions of the ``daily_revenue`` mart day by day: added, removed, changed or same."""
+    old = before.select("order_day", F.col("total_orders").alias("orders_before"), F.col("total_revenue").alias("revenue_before"), F.lit(True).alias("old"))
+    new = after.select(F.col("order_day").alias("day"), F.col("total_orders").alias("orders_after"), F.col("total_revenue").alias("revenue_after"), F.lit(True).alias("new"))
+    same = F.col("orders_before").eqNullSafe(F.col("orders_after")) & F.col("revenue_before").eqNullSafe(F.col("revenue_after"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(same, "same").otherwise("changed")
+    return old.join(new, F.col("order_day").eqNullSafe(F.col("day")), "full").select(
+        F.coalesce("order_day", "day").alias("order_day"), "orders_before", "orders_after", "revenue_before", "revenue_after", change.alias("change")
+    )
+
+
 # -- further reports over silver ---------------------------------------------
 
 def revenue_by_country(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -192,7 +240,7 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
 
 def channel_revenue(orders: DataFrame) -> DataFrame:
     """Orders and revenue per (calendar month, sales channel as stored); NULL channel is a group."""
-    return _order_measures(orders, month_start("order_date").alias("month"), "channel").select(
+    return order_totals(orders, month_start("order_date").alias("month"), "channel").select(
         "month", "channel", "total_orders", "total_revenue",
         mean_of(F.col("total_revenue"), F.col("_amounts")).alias("avg_order_value"),
     )

@@ -26,6 +26,26 @@ from kiln.sinks.versions import absent
 VERSION = "version-"
 
 
+def union_rejects(parts: list[DataFrame | None]) -> DataFrame | None:
+    """Rejects of several tables as one table, tags last; None when there are none.
+
+    A column two tables both carry with different types is read as text.
+    """
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        return None
+    types: dict[str, set] = {}
+    for p in parts:
+        for f in p.schema.fields:
+            types.setdefault(f.name, set()).add(f.dataType.simpleString())
+    clash = {n for n, ts in types.items() if len(ts) > 1}
+    if clash:
+        parts = [p.select(*[F.col(c).cast("string").alias(c) if c in clash else F.col(c) for c in p.columns]) for p in parts]
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    data_cols = [c for c in out.columns if c not in TAG_COLUMNS]
+    return out.select(*data_cols, *TAG_COLUMNS)
+
+
 class LayerStore:
     """Bronze, silver and gold tables and the two quarantines under one root folder."""
 
@@ -95,23 +115,8 @@ class LayerStore:
             raise
 
     def read_quarantine(self, layer: str, tables) -> DataFrame | None:
-        """The layer's quarantine: every table's rejects, unioned by column name.
-
-        A column two tables both carry with different types is read as text.
-        """
-        parts = [q for q in (self.read_quarantine_of(layer, t) for t in tables) if q is not None]
-        if not parts:
-            return None
-        types: dict[str, set] = {}
-        for p in parts:
-            for f in p.schema.fields:
-                types.setdefault(f.name, set()).add(f.dataType.simpleString())
-        clash = {n for n, ts in types.items() if len(ts) > 1}
-        if clash:
-            parts = [p.select(*[F.col(c).cast("string").alias(c) if c in clash else F.col(c) for c in p.columns]) for p in parts]
-        out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        data_cols = [c for c in out.columns if c not in TAG_COLUMNS]
-        return out.select(*data_cols, *TAG_COLUMNS)
+        """The layer's quarantine: every table's rejects, unioned by column name."""
+        return union_rejects([self.read_quarantine_of(layer, t) for t in tables])
 
     # -- catalog ------------------------------------------------------------
     def register(self, layer: str, tables) -> None:

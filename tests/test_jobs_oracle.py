@@ -11,7 +11,7 @@ import pytest
 
 from oracle import assert_same, duck
 
-MODULES = ["check_jobs", "layer_jobs", "mart_jobs", "landing_jobs", "load_jobs"]
+MODULES = ["check_jobs", "layer_jobs", "mart_jobs", "landing_jobs", "load_jobs", "refresh_jobs"]
 
 
 def _cases():
