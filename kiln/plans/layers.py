@@ -22,6 +22,7 @@ from kiln.operators.checks import REASON, annotate, reasons_of, split, tag_rejec
 from kiln.plans.concurrent import in_parallel
 from kiln.session import utc_now
 from kiln.sinks.store import LayerStore
+from kiln.sources.landing import scan_landing
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -86,10 +87,12 @@ def run_bronze(
     store: LayerStore,
     run_at: _dt.datetime | None = None,
     keep_last: bool = False,
+    ids: Mapping[str, str] = retail.ID_COLUMNS,
 ) -> DataFrame:
     """Per landed table: reject missing ids, then later rows of an id; write bronze and quarantine.
 
     With ``keep_last`` the latest landed row of an id is kept instead of the first.
+    ``ids`` names the tables to run and the id column of each.
 
     Tables that are absent or have no landed rows are skipped. The bronze
     quarantine is appended (one folder per run), never cleared. Returns one
@@ -101,13 +104,13 @@ def run_bronze(
         df = landed.get(table)
         if df is None or df.isEmpty():
             return None
-        checks = retail.bronze_checks(table, keep_last)
+        checks = retail.bronze_checks(table, keep_last, ids[table])
         named, counts = _check_table(store, BRONZE, table, df, checks, run_at, append_quarantine=True)
         by_name = {name: counts.get(reason, 0) for name, reason in named}
         kept = counts.get(None, 0)
         return (table, sum(counts.values()), by_name["null_ids"], by_name["duplicates"], kept)
 
-    rows = [r for r in in_parallel(one, retail.TABLES) if r is not None]
+    rows = [r for r in in_parallel(one, ids) if r is not None]
     return spark.createDataFrame(rows, BRONZE_REPORT)
 
 
@@ -165,7 +168,7 @@ def run_silver(
     run_at = run_at or utc_now()
     rules = dict(rules or retail.SILVER_RULES)
     # the quarantine holds this run only; cleared whole first, so that a run that fails leaves no older rejects
-    in_parallel(lambda table: store.replace_quarantine(SILVER, table, spark.createDataFrame([], TAG_SCHEMA)), retail.TABLES)
+    in_parallel(lambda table: store.replace_quarantine(SILVER, table, spark.createDataFrame([], TAG_SCHEMA)), rules)
 
     def one(table):
         r = rules[table]
@@ -222,6 +225,30 @@ def run_gold(spark: SparkSession, store: LayerStore, ordered: bool = False) -> D
     return spark.createDataFrame(rows, "mart_name string, row_count bigint")
 
 
+# -- raw landing folders ------------------------------------------------------
+
+def run_landing_folder(
+    spark: SparkSession,
+    root: str,
+    store: LayerStore,
+    as_of: _dt.datetime,
+    schemas: Mapping[str, T.StructType] = retail.SOURCE_SCHEMAS,
+    ids: Mapping[str, str] = retail.ID_COLUMNS,
+    rules: Mapping[str, retail.SilverRules] = retail.SILVER_RULES,
+) -> DataFrame:
+    """Bronze and silver straight from the files under ``<root>/<table>/``; reports every configured table.
+
+    A configured table may have no folder yet, or only empty files: it is left out of the
+    layers and has no row count in the report. Columns in the files that no schema names are
+    carried into the layers and their quarantines.
+    """
+    landed = dict(zip(schemas, in_parallel(lambda t: scan_landing(spark, root, t, schemas[t]), schemas)))
+    run_at = utc_now()
+    run_bronze(spark, landed, store, run_at, ids=ids)
+    run_silver(spark, store, as_of, run_at, tables=list(rules), rules=rules)
+    return layer_row_counts(spark, store, (BRONZE, SILVER), list(schemas))
+
+
 # -- reports ----------------------------------------------------------------
 
 def layer_row_counts(spark: SparkSession, store: LayerStore, layers=(BRONZE, SILVER, GOLD), tables=retail.TABLES) -> DataFrame:

@@ -76,13 +76,13 @@ def landed_schema(table: str) -> T.StructType:
     return T.StructType(list(SOURCE_SCHEMAS[table].fields) + LANDING_FIELDS)
 
 
-def bronze_checks(table: str, keep_last: bool = False) -> list[Check]:
+def bronze_checks(table: str, keep_last: bool = False, id_col: str | None = None) -> list[Check]:
     """Bronze rules: missing id first, then every row of an id but the first in landing order.
 
     ``keep_last`` keeps the latest landed row of an id instead, so updates
-    landed later replace earlier versions.
+    landed later replace earlier versions. ``id_col`` is the shop's own by default.
     """
-    id_col = ID_COLUMNS[table]
+    id_col = id_col or ID_COLUMNS[table]
     return [NullIds(id_col), Duplicates((id_col,), keep_last=keep_last)]
 
 

@@ -22,6 +22,7 @@ import datetime as _dt
 import json
 import re
 from collections.abc import Iterable
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,7 +135,7 @@ def undeclared_columns(spark: SparkSession, folder: str, declared: Iterable[str]
         for pdf in batches:
             found = set()
             for path in pdf["path"]:
-                filesystem, name = pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+                filesystem, name = pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", quote(path, safe="/:@=")))
                 for field in pq.read_schema(name, filesystem=filesystem):
                     if field.name not in known:
                         column = T.StructType([T.StructField(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True))])
