@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln import retail
 from kiln.session import new_run_dir
@@ -37,3 +39,11 @@ def landed_tables(spark: SparkSession, folder: str, tables=retail.TABLES) -> dic
 def fresh_store(spark: SparkSession, purpose: str) -> LayerStore:
     """An empty layer store in a new folder under the shared lake root."""
     return LayerStore(spark, new_run_dir(spark, purpose))
+
+
+def arrivals(tables: Iterable[DataFrame], times: int) -> list[Column]:
+    """Conditions on landed rows for what had landed after each of ``times`` equal parts of all loads; the last is all."""
+    stamp = F.regexp_extract("landed_file", "load=([^/]*)", 1)
+    stamps = sorted({r[0] for df in tables for r in df.select(stamp).distinct().collect()})  # one a load
+    ends = [stamps[len(stamps) * n // times - 1] for n in range(1, times)] if len(stamps) >= times else []
+    return [*[stamp <= end for end in ends], F.lit(True)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kiln import retail
-from kiln.jobs.common import fresh_store, landed_tables
+from kiln.jobs.common import arrivals, fresh_store, landed_tables
 from kiln.jobs.sqltext import lit
 from kiln.operators import profiling
 from kiln.operators.upsert import CurrentTable
@@ -60,7 +60,7 @@ FROM p WHERE date_diff('microsecond', previous_batch_at, batch_at) > 24 * 360000
 def landing_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed table: rows, latest landing and update times, rows landed over 48 hours late."""
     landed = landed_tables(spark, folder)
-    return union_concurrently(spark, [profiling.freshness(landed[t], t) for t in retail.TABLES])
+    return union_concurrently(spark, [profiling.freshness(landed[t], t) for t in landed])
 
 
 LANDING_FRESHNESS_SQL = "\nUNION ALL\n".join(
@@ -74,7 +74,7 @@ LANDING_FRESHNESS_SQL = "\nUNION ALL\n".join(
 def repeated_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed table: rows, groups of rows with identical source values, and extra copies."""
     landed = landed_tables(spark, folder)
-    return union_concurrently(spark, [profiling.repeated_landings(landed[t], t) for t in retail.TABLES])
+    return union_concurrently(spark, [profiling.repeated_landings(landed[t], t) for t in landed])
 
 
 def _repeated_sql(t: str) -> str:
@@ -88,11 +88,15 @@ def _repeated_sql(t: str) -> str:
 REPEATED_LANDINGS_SQL = "\nUNION ALL\n".join(_repeated_sql(t) for t in retail.TABLES)
 
 
+MERGES = 3
+
+
 def _current(spark: SparkSession, folder: str, table: str) -> DataFrame:
     landed = landed_tables(spark, folder, [table])[table]
     store = fresh_store(spark, f"current-{table}")
     current = CurrentTable(spark, store.root, table, [retail.ID_COLUMNS[table]])
-    current.merge(landed)
+    for arrived in arrivals([landed], MERGES):
+        current.merge(landed.where(arrived))  # rows merged before change nothing
     cols = [f.name for f in retail.SOURCE_SCHEMAS[table].fields]
     return current.read().select(*cols)
 

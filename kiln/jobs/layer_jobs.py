@@ -288,11 +288,11 @@ def check_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
     on those few counts.
     """
     landed = landed_tables(spark, folder)
-    all_parents = {r: landed[r] for r in retail.TABLES}
+    all_parents = dict(landed)
     plans = []
-    for t in retail.TABLES:
+    for t in landed:
         plans.append(("bronze", t, views.bronze_annotated(landed, t), retail.bronze_checks(t)))
-    for t in retail.TABLES:
+    for t in landed:
         plans.append(("silver", t, views.silver_annotated(landed, t, as_of), retail.silver_checks(t, as_of, all_parents)))
     counted = in_parallel(lambda p: layers.reason_counts(p[2]), plans)
     by_table = {(layer, t): c for (layer, t, _, _), c in zip(plans, counted)}
@@ -361,8 +361,8 @@ def _rejects(annotated: DataFrame, table: str, layer: str) -> DataFrame:
 def quarantine_reason_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rejected rows per (layer, source table, reason) of one bronze and silver run."""
     landed = landed_tables(spark, folder)
-    parts = [_rejects(views.bronze_annotated(landed, t), t, "BRONZE") for t in retail.TABLES]
-    parts += [_rejects(views.silver_annotated(landed, t, as_of), t, "SILVER") for t in retail.TABLES]
+    parts = [_rejects(views.bronze_annotated(landed, t), t, "BRONZE") for t in landed]
+    parts += [_rejects(views.silver_annotated(landed, t, as_of), t, "SILVER") for t in landed]
     counted = [p.groupBy("layer", "source_table", REASON).agg(F.count(F.lit(1)).alias("rows")) for p in parts]
     return union_concurrently(spark, counted)
 
@@ -394,7 +394,7 @@ def quarantine_by_batch(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     """
     landed = landed_tables(spark, folder)
     parts = []
-    for t in retail.TABLES:
+    for t in landed:
         b = views.bronze_annotated(landed, t)
         s = views.silver_annotated(landed, t, as_of)
         both = b.select(

@@ -44,7 +44,8 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "incremental-load")
     marks = MarkStore(spark, f"{run}/marks")
     marks.seed(_marks_table(spark, folder))
-    return run_load(spark, _sources(spark, folder), f"{run}/landing", marks, tables=list(retail.TABLES))
+    sources = _sources(spark, folder)
+    return run_load(spark, sources, f"{run}/landing", marks, tables=list(sources))
 
 
 def _incremental_sql(t: str) -> str:

@@ -29,7 +29,7 @@ MART_COLUMNS = {
 }
 
 
-def _silver(spark, folder, tables, as_of=DEFAULT_AS_OF, columns=None, joined=()):
+def silver_inputs(spark, folder, tables, as_of=DEFAULT_AS_OF, columns=None, joined=()):
     """Silver views; tables in ``joined`` are inner-joined to their silver parents by the caller."""
     columns = {**MART_COLUMNS, **(columns or {})}
     needed = set(tables)
@@ -49,19 +49,19 @@ def _write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per silver customer, customers without orders included."""
-    s = _silver(spark, folder, ["customers", "orders"], joined=["orders"])
+    s = silver_inputs(spark, folder, ["customers", "orders"], joined=["orders"])
     return _write_mart(spark, "customer_revenue", marts.customer_revenue(s["customers"], s["orders"]))
 
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units and revenue per silver product, unsold products included."""
-    s = _silver(spark, folder, ["products", "order_items"])
+    s = silver_inputs(spark, folder, ["products", "order_items"])
     return _write_mart(spark, "product_sales", marts.product_sales(s["products"], s["order_items"]))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per calendar day of order date."""
-    s = _silver(spark, folder, ["orders"])
+    s = silver_inputs(spark, folder, ["orders"])
     return _write_mart(spark, "daily_revenue", marts.daily_revenue(s["orders"]))
 
 
@@ -74,7 +74,7 @@ FROM silver_orders GROUP BY 1
 
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per status exactly as stored."""
-    s = _silver(spark, folder, ["orders"])
+    s = silver_inputs(spark, folder, ["orders"])
     return _write_mart(spark, "orders_by_status", marts.orders_by_status(s["orders"]))
 
 
@@ -87,14 +87,14 @@ FROM silver_orders GROUP BY status
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines, units and revenue per silver category, empty categories included."""
-    s = _silver(spark, folder, ["categories", "products", "order_items"])
+    s = silver_inputs(spark, folder, ["categories", "products", "order_items"])
     df = marts.category_performance(s["categories"], s["products"], s["order_items"])
     return _write_mart(spark, "category_performance", df)
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, ordering customers, orders and revenue per customer country as stored."""
-    s = _silver(spark, folder, ["customers", "orders"], joined=["orders"])
+    s = silver_inputs(spark, folder, ["customers", "orders"], joined=["orders"])
     return marts.revenue_by_country(s["customers"], s["orders"])
 
 
@@ -109,7 +109,7 @@ GROUP BY c.country
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue and distinct buyers per calendar month."""
-    s = _silver(spark, folder, ["orders"])
+    s = silver_inputs(spark, folder, ["orders"])
     return marts.monthly_revenue(s["orders"])
 
 
@@ -123,7 +123,7 @@ FROM silver_orders GROUP BY 1
 
 def channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per calendar month and sales channel of silver orders."""
-    s = _silver(spark, folder, ["orders"], columns={"orders": MART_COLUMNS["orders"] + ["channel"]})
+    s = silver_inputs(spark, folder, ["orders"], columns={"orders": MART_COLUMNS["orders"] + ["channel"]})
     return marts.channel_revenue(s["orders"])
 
 
@@ -136,7 +136,7 @@ FROM silver_orders GROUP BY 1, 2
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Silver customers' orders by month of first order and month ordered."""
-    s = _silver(spark, folder, ["customers", "orders"], joined=["orders"])
+    s = silver_inputs(spark, folder, ["customers", "orders"], joined=["orders"])
     return marts.customer_cohorts(s["orders"], s["customers"])
 
 
@@ -154,7 +154,7 @@ FROM m JOIN c USING (customer_id) GROUP BY 1, 2
 
 def daily_status_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per calendar day and status."""
-    s = _silver(spark, folder, ["orders"])
+    s = silver_inputs(spark, folder, ["orders"])
     return marts.daily_status_revenue(s["orders"])
 
 
@@ -167,7 +167,7 @@ FROM silver_orders GROUP BY 1, 2
 
 def category_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines, units and revenue per (order day, category)."""
-    s = _silver(spark, folder, ["order_items", "orders", "products", "categories"])
+    s = silver_inputs(spark, folder, ["order_items", "orders", "products", "categories"])
     return marts.category_daily_revenue(s["order_items"], s["orders"], s["products"], s["categories"])
 
 
@@ -185,13 +185,13 @@ GROUP BY 1, 2, 3
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest revenue; ties to the smaller product_id."""
-    s = _silver(spark, folder, ["products", "order_items"])
+    s = silver_inputs(spark, folder, ["products", "order_items"])
     return marts.top_products_by_revenue(marts.product_sales(s["products"], s["order_items"]))
 
 
 def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each silver order's total_amount against the exact sum of its silver lines."""
-    s = _silver(spark, folder, ["orders", "order_items"])
+    s = silver_inputs(spark, folder, ["orders", "order_items"])
     return marts.reconcile_order_totals(s["orders"], s["order_items"])
 
 
@@ -214,7 +214,7 @@ FOREIGN_KEYS = (
 
 def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per silver link: child rows, NULL keys and keys missing from the silver parent."""
-    s = _silver(spark, folder, list(retail.TABLES))
+    s = silver_inputs(spark, folder, list(retail.TABLES))
     return union_concurrently(spark, [marts.foreign_key_audit(s, [link]) for link in FOREIGN_KEYS])
 
 
@@ -231,17 +231,17 @@ FOREIGN_KEY_AUDIT_SQL = silver_ctes(DEFAULT_AS_OF) + "\nUNION ALL\n".join(
 
 def daily_buyers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buyers per calendar day (a sketch per day, about 1% error)."""
-    s = _silver(spark, folder, ["orders"])
+    s = silver_inputs(spark, folder, ["orders"])
     return approx.daily_buyers(s["orders"])
 
 
 def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of order value per status."""
-    s = _silver(spark, folder, ["orders"])
+    s = silver_inputs(spark, folder, ["orders"])
     return approx.order_value_quantiles(s["orders"])
 
 
 def product_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Products holding at least one percent of all silver order lines."""
-    s = _silver(spark, folder, ["order_items"])
+    s = silver_inputs(spark, folder, ["order_items"])
     return approx.product_heavy_hitters(s["order_items"], share=0.01)

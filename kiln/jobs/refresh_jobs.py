@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kiln import retail
 from kiln.functions.values import ntz_literal
-from kiln.jobs.common import DEFAULT_AS_OF, fresh_store, landed_tables
+from kiln.jobs.common import DEFAULT_AS_OF, arrivals, fresh_store, landed_tables
 from kiln.jobs.layer_jobs import END_TO_END_RUN_SQL
 from kiln.jobs.sqltext import silver_ctes
 from kiln.operators import marts
@@ -22,19 +22,12 @@ AMOUNTS = {"orders": "total_amount", "order_items": "line_total"}
 REFRESHES = 3
 
 
-def _arrivals(landed: dict[str, DataFrame], times: int) -> list[dict[str, DataFrame]]:
-    """The landing zone as it stood after each of ``times`` equal parts of its loads."""
-    stamp = F.regexp_extract("landed_file", "load=([^/]*)", 1)
-    stamps = sorted({r[0] for df in landed.values() for r in df.select(stamp).distinct().collect()})  # one a load
-    ends = [stamps[(len(stamps) * n) // times - 1] for n in range(1, times)] if len(stamps) >= times else []
-    return [{t: df.where(stamp <= end) for t, df in landed.items()} for end in ends] + [landed]
-
-
 def incremental_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Layers refreshed as files landed, each file read once; rows and amount of every table at the end."""
     kept = RefreshedLayers(spark, new_run_dir(spark, "refreshed-layers"))
-    for landed in _arrivals(landed_tables(spark, folder), REFRESHES):
-        kept.refresh(landed, as_of)
+    landed = landed_tables(spark, folder)
+    for arrived in arrivals(landed.values(), REFRESHES):
+        kept.refresh({t: df.where(arrived) for t, df in landed.items()}, as_of)
     items = [(layer, t) for layer in (layers.BRONZE, layers.SILVER) for t in (*retail.TABLES, "quarantine")]
     items += [(layers.GOLD, name) for name in marts.MART_ORDER]
 

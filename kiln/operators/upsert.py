@@ -15,7 +15,7 @@ import operator
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.checks import latest_rows
@@ -59,6 +59,10 @@ class CurrentTable:
         self.keys = list(keys)
         self.version = tuple(version)
 
+    def merged(self, current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        """What the table holds after taking in ``batch``."""
+        return merge_latest(current, batch, self.keys, self.version)
+
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.base}/_versions")
@@ -82,6 +86,49 @@ class CurrentTable:
         v = self.latest_version()
         current = None if v is None else self.spark.read.parquet(f"{self.base}/v={v}")
         nxt = 0 if v is None else v + 1
-        merge_latest(current, batch, self.keys, self.version).write.mode("overwrite").parquet(f"{self.base}/v={nxt}")
+        self.merged(current, batch).write.mode("overwrite").parquet(f"{self.base}/v={nxt}")
         self.spark.createDataFrame([(nxt,)], "version bigint").write.mode("append").parquet(f"{self.base}/_versions")
         return nxt
+
+
+class HistoryTable(CurrentTable):
+    """Every version of a record, with the period in which it was valid.
+
+    All landed rows are kept, so that a version which lands late finds its place between
+    earlier ones, and one that repeated its neighbour can come to count. A merge only
+    recomputes keys that the batch touches; their versions are ordered by a window, which
+    streams through one task a key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: Sequence[str], tracked: Sequence[str], version=VERSION):
+        super().__init__(spark, root, name, keys, version)
+        self.tracked = list(tracked)
+
+    def merged(self, current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        since, *position = self.version
+        cols = [*self.keys, *self.tracked, *self.version]
+        batch = batch.select(*cols).where(~functools.reduce(operator.or_, [F.col(k).isNull() for k in self.keys]))
+        if current is None:
+            return self._versions(batch.dropDuplicates(position))
+        touched = batch.select(*self.keys).distinct()
+        rows = current.join(touched, self.keys, "left_semi").select(*cols).unionByName(batch).dropDuplicates(position)
+        return current.join(touched, self.keys, "left_anti").unionByName(self._versions(rows))
+
+    def _versions(self, rows: DataFrame) -> DataFrame:
+        """Rows with ``number`` (NULL where nothing tracked changed), ``valid_to`` and ``is_current``."""
+        since = self.version[0]
+        ordered = Window.partitionBy(*self.keys).orderBy(*self.version)
+        tracked = F.struct(*self.tracked)
+        changed = rows.withColumn("_changed", ~F.coalesce(tracked.eqNullSafe(F.lag(tracked).over(ordered)), F.lit(False)))
+        kept = Window.partitionBy(*self.keys, "_changed").orderBy(*self.version)
+        return changed.select(
+            *rows.columns,
+            F.when(F.col("_changed"), F.row_number().over(kept)).alias("number"),
+            F.when(F.col("_changed"), F.lead(since).over(kept)).alias("valid_to"),
+            F.when(F.col("_changed"), F.lead(F.lit(True)).over(kept).isNull()).alias("is_current"),
+        )
+
+    def history(self) -> DataFrame:
+        """The versions that differ from the one before: keys, version (1, 2, ...), tracked columns,
+        valid_from, valid_to (NULL for the last) and is_current."""
+        return self.read().where("number IS NOT NULL").select(*self.keys, F.col("number").alias("version"), *self.tracked, F.col(self.version[0]).alias("valid_from"), "valid_to", "is_current")

@@ -64,7 +64,7 @@ def _parents(landed, table, silver_parents):
         return {}
     if silver_parents is not None:
         return {r.ref_table: silver_parents[r.ref_table]}
-    return {r.ref_table: landed[r.ref_table]}
+    return {r.ref_table: landed[r.ref_table]} if r.ref_table in landed else {}
 
 
 def silver_view(
