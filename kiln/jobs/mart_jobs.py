@@ -43,7 +43,7 @@ def silver_inputs(spark, folder, tables, as_of=DEFAULT_AS_OF, columns=None, join
 
 def _write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     store = fresh_store(spark, f"gold-{name}")
-    store.write_table(GOLD, name, marts.sorted_mart(name, df))
+    store.write_table(GOLD, name, df)
     return store.table(GOLD, name)
 
 

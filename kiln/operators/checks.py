@@ -13,9 +13,10 @@ Scale notes
   whole-stage-codegen projection.
 * :class:`Duplicates` never sorts a whole key group inside one task (a window
   partitioned by the key would, and one hot key could hold a third of all
-  rows). It finds the first position per key with a partial + final
-  aggregation (map-side combine absorbs hot keys), then joins positions back
-  on the landing position, whose hash spreads every key evenly.
+  rows). It finds the first position of each repeated key with a partial + final
+  aggregation (map-side combine absorbs hot keys), then joins these few keys
+  back. While they are small, Spark broadcasts them and no row moves; beyond
+  that, AQE splits a hot key's rows.
 * :class:`ReferentialIntegrity` left-joins the child to the *distinct* parent
   keys, so no child row is multiplied; AQE broadcasts the key set when it is
   small and splits skewed child partitions (a guest account) when it is not.
@@ -113,26 +114,19 @@ class Duplicates(Check):
 
     def flag(self, df: DataFrame, alive: Column, out: str) -> DataFrame:
         _require(df, [*self.key_columns, *self.order], self.name)
-        pos_names = [f"{out}_o{i}" for i in range(len(self.order))]
-        keys = [nan_to_null(df, k).alias(f"{out}_k{i}") for i, k in enumerate(self.key_columns)]
-        firsts = (
+        keys = [nan_to_null(df, k) for k in self.key_columns]
+        names = [f"{out}_k{i}" for i in range(len(keys))]
+        position = F.struct(*[F.col(c) for c in self.order])
+        repeated = (
             df.where(alive)
-            .select(*keys, F.struct(*[F.col(c) for c in self.order]).alias(f"{out}_pos"))
-            .groupBy(*[f"{out}_k{i}" for i in range(len(self.key_columns))])
-            .agg((F.max if self.keep_last else F.min)(f"{out}_pos").alias(f"{out}_pos"))
-            .select(
-                *[F.col(f"{out}_pos.{c}").alias(p) for c, p in zip(self.order, pos_names)],
-                F.lit(True).alias(f"{out}_first"),
-            )
-        )
-        cond = functools.reduce(
-            operator.and_, [F.col(c).eqNullSafe(F.col(p)) for c, p in zip(self.order, pos_names)]
-        )
-        joined = df.join(firsts, cond, "left")
-        return joined.select(
-            *[F.col(c) for c in df.columns],
-            (alive & F.col(f"{out}_first").isNull()).alias(out),
+            .select(*[k.alias(n) for k, n in zip(keys, names)], position.alias(f"{out}_pos"))
+            .groupBy(*names)
+            .agg((F.max if self.keep_last else F.min)(f"{out}_pos").alias(f"{out}_kept"), F.count(F.lit(1)).alias(f"{out}_n"))
+            .where(F.col(f"{out}_n") > 1)
         )
+        same_key = functools.reduce(operator.and_, [k.eqNullSafe(F.col(n)) for k, n in zip(keys, names)])
+        other = F.col(f"{out}_kept").isNotNull() & (position != F.col(f"{out}_kept"))
+        return df.join(repeated, same_key, "left").select(*[F.col(c) for c in df.columns], (alive & other).alias(out))
 
 
 @dataclass(frozen=True)
