@@ -97,3 +97,33 @@ def repeated_landings(landed: DataFrame, table: str) -> DataFrame:
         F.coalesce(F.sum("rg"), F.lit(0)).cast("bigint").alias("repeated_groups"),
         F.coalesce(F.sum("ec"), F.lit(0)).cast("bigint").alias("extra_copies"),
     ).select(F.lit(table).alias("table_name"), "*")
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: rows, NULLs and about how many distinct values (within 5%), all from one pass.
+
+    Distinct values are estimated by one sketch a column, which is exact for few values. Text
+    counts as stored, and an empty text is a value.
+    """
+    # sketches skip empty texts, so each value gets a letter in front
+    text = {c: F.concat(F.lit("v"), F.col(f"`{c}`").cast("string")) for c in df.columns}
+    measures = [F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"), (F.count(F.lit(1)) - F.count(text[c])).alias("null_rows"),
+                         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(text[c], F.lit(14))), F.lit(0)).alias("distinct_values")) for c in df.columns]
+    return df.agg(F.array(*measures).alias("columns")).select(F.inline("columns"))
+
+
+def reject_trend(rejects: DataFrame, landed: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Share of each day's landed rows that each rule rejected, however many runs rejected them.
+
+    ``rejects`` is a quarantine of one or more runs, ``landed`` has source_table and landed_at of all
+    landed rows, ``reasons`` the rules of each table (source_table, quarantine_reason).
+    """
+    day = F.to_date("landed_at").alias("landing_day")
+    once = rejects.groupBy("source_table", "landed_file", "landed_row", "quarantine_reason").agg(F.min("landed_at").alias("landed_at"))
+    rejected = once.groupBy(day, "source_table", "quarantine_reason").agg(F.count(F.lit(1)).alias("_rejected"))
+    days = landed.groupBy(day, "source_table").agg(F.count(F.lit(1)).alias("landed_rows"))
+    rows = days.join(reasons, "source_table").join(rejected, ["landing_day", "source_table", "quarantine_reason"], "left")
+    return rows.select(
+        "landing_day", "source_table", "quarantine_reason", "landed_rows", F.coalesce("_rejected", F.lit(0)).alias("rejected_rows"),
+        (F.coalesce("_rejected", F.lit(0)) / F.col("landed_rows")).alias("reject_share"),
+    )

@@ -11,7 +11,7 @@ import pytest
 
 from oracle import assert_same, duck
 
-MODULES = ["check_jobs", "layer_jobs", "mart_jobs", "landing_jobs", "load_jobs", "refresh_jobs", "customer_jobs", "product_jobs"]
+MODULES = ["check_jobs", "layer_jobs", "mart_jobs", "landing_jobs", "load_jobs", "refresh_jobs", "customer_jobs", "product_jobs", "report_jobs"]
 
 
 def _cases():
