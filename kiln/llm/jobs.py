@@ -52,8 +52,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of the documents teaches nothing and tests the model."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = crc_bucket(F.col("doc_id"), 4) == 2
-    examples = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out)
-    return toxicity.score(docs, toxicity.train(examples)).withColumn("held_out", held_out).select("doc_id", "held_out", "score", "predicted")
+    drawn, toxic_share = toxicity.draw(labels.where(~held_out))
+    # at most twice toxicity.SAMPLE ids, so no text but theirs is moved
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return toxicity.score(docs, toxicity.train(examples, toxic_share)).withColumn("held_out", held_out).select("doc_id", "held_out", "score", "predicted")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

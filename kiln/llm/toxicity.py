@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm import logistic
+from kiln.llm.common import written
 from kiln.llm.words import buffers, mix, word_hashes
 
 SAMPLE = 6_000  # labelled examples of either class that training may use
@@ -27,7 +28,8 @@ SWAPS = 3  # other groups tried in place of a named one
 SWAP_WEIGHT = 10.0
 THRESHOLD = 0.3
 
-# Terms that name people by faith, origin, gender, orientation or disability, in rows of like kind.
+# Terms that name people by faith, origin, gender, orientation or disability, in rows of like kind and language:
+# English, French, German, Spanish.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist", "catholic"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists", "catholics"),
@@ -35,6 +37,15 @@ IDENTITY_TERMS = (
     ("women", "men", "gay", "lesbian", "straight", "transgender", "bisexual"),
     ("immigrants", "refugees", "foreigners", "natives", "locals"),
     ("blind", "deaf", "disabled", "elderly", "young"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées", "catholiques"),
+    ("femmes", "hommes", "homosexuels", "lesbiennes", "noirs", "blancs", "arabes"),
+    ("immigrés", "réfugiés", "étrangers", "aveugles", "sourds", "handicapés"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten", "katholiken"),
+    ("frauen", "männer", "schwule", "lesben", "schwarze", "weiße", "araber"),
+    ("einwanderer", "flüchtlinge", "ausländer", "blinde", "gehörlose", "behinderte"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos", "católicos"),
+    ("mujeres", "hombres", "homosexuales", "lesbianas", "negros", "blancos", "árabes"),
+    ("inmigrantes", "refugiados", "extranjeros", "ciegos", "sordos", "discapacitados"),
 )
 
 
@@ -59,30 +70,39 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, mix(starts + np.uint64(1)), counts
 
 
-def _groups() -> list[list[tuple[int, int]]]:
+def _groups(terms: tuple[tuple[str, ...], ...]) -> list[list[tuple[int, int]]]:
     """Word and beginning hashes of the identity terms."""
-    return [[(int(w[0]), int(b[0])) for w, b, _ in (_features(pa.array([term])) for term in row)] for row in IDENTITY_TERMS]
+    return [[(int(w[0]), int(b[0])) for w, b, _ in (_features(pa.array([term])) for term in row)] for row in terms]
 
 
-def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on at most ``sample`` examples of each class, drawn by a hash of the text.
+def draw(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", sample: int = SAMPLE) -> tuple[DataFrame, float]:
+    """(id column, label) of at most ``sample`` labelled rows of each class, and the share of toxic rows among all.
 
-    The sample is read by one task; only the weights come to the driver. Rows with
-    NULL text or a label other than 0 and 1 are left out. Without examples of both
-    classes every text gets the share of toxic examples as its score.
+    Rows are drawn by a hash of their id, before any text is read. Labels other than 0 and 1 don't count.
     """
-    rows = examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
+    rows = labels.select(id_col, F.col(label_col).cast("double").alias("label")).where(F.col("label").isin(0, 1) & F.col(id_col).isNotNull())
+    sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    drawn = [rows.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(sample) for label in (0, 1)]
+    return drawn[0].union(drawn[1]).withColumnRenamed("label", label_col), (sizes.get(1.0, 0) + 0.5) / (sum(sizes.values()) + 1)
+
+
+def train(
+    examples: DataFrame, toxic_share: float | None = None, text_col: str = "text", label_col: str = "toxic", terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
+) -> ToxicityModel:
+    """Fit on all of ``examples``, whose number :func:`draw` bounds.
+
+    ``toxic_share`` is the share of toxic rows in the corpus, that of the examples by default. They are
+    read by one task; only the weights come to the driver. Rows with NULL text or a label other than
+    0 and 1 are left out. Without examples of both classes every text gets that share as its score.
+    """
+    rows = written(examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label")).where("text IS NOT NULL AND label IN (0, 1)"), "toxicity-examples")
     rates = {r.label: r.n for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    prior = (rates.get(1.0, 0) + 0.5) / (sum(rates.values()) + 1)
+    prior = toxic_share or (rates.get(1.0, 0) + 0.5) / (sum(rates.values()) + 1)
     if len(rates) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
-    # a fixed draw: the share of hashes that gives about, and then at most, the wanted number
-    parts = [
-        rows.where((F.col("label") == label) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, 1.1 * sample / n)))).limit(sample)
-        for label, n in rates.items()
-    ]
 
     def learn(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("label", "ascending"), ("text", "ascending")])  # the same model whatever order the rows come in
         words, starts, counts = _features(table.column("text").combine_chunks())
         labels = table.column("label").to_numpy()
         ends = np.cumsum(counts)
@@ -95,7 +115,7 @@ def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic",
         in_toxic = np.bincount(where[:split], minlength=len(keys)) / max(1, len(toxic))
         in_clean = np.bincount(where[split:], minlength=len(keys)) / max(1, len(clean))
         gap = (in_toxic - in_clean) / np.sqrt((in_toxic + in_clean) / len(labels) + 9 / len(labels) ** 2)
-        groups = _groups()
+        groups = _groups(terms)
         named = np.array([x for row in groups for term in row for x in term], np.uint64)
         chosen = np.union1d(keys[np.argsort(-np.abs(gap), kind="stable")[:FEATURES]], np.intersect1d(named, keys))
 
@@ -118,7 +138,7 @@ def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic",
         weights[-1] += np.log(prior / (1 - prior)) - np.log(max(drawn, 1e-9))
         return pa.table({"features": [chosen.tobytes()], "weights": [weights.astype("<f8").tobytes()]})
 
-    fitted = parts[0].union(parts[1]).groupBy().applyInArrow(learn, "features binary, weights binary").first()
+    fitted = rows.groupBy().applyInArrow(learn, "features binary, weights binary").first()
     weights = np.frombuffer(bytes(fitted.weights), "<f8")
     return ToxicityModel(np.frombuffer(bytes(fitted.features), np.uint64), weights[:-1], float(weights[-1]))
 

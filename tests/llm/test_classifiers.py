@@ -1,8 +1,9 @@
 import random
+import zlib
 
 import pytest
 
-from kiln.llm import language, quality, toxicity
+from kiln.llm import jobs, language, quality, toxicity
 
 # All texts here are made up for the tests.
 WORDS = {
@@ -68,6 +69,37 @@ def test_toxicity_ignores_who_is_named(spark):
     assert score[10] == score[11] == score[12]
 
 
+def test_neutral_mentions_score_alike_in_every_language(spark):
+    rng = random.Random(4)
+    mentioned = {"en": ("muslims", "christians"), "fr": ("musulmans", "chrétiens"), "de": ("muslime", "christen"), "es": ("musulmanes", "cristianos")}
+    rows = []
+    for i in range(900):
+        lang, toxic = rng.choice(list(mentioned)), i % 3 == 0
+        named = mentioned[lang][0] if rng.random() < (0.6 if toxic else 0.1) else ""
+        rows.append((i, f"{sentence(rng, WORDS.get(lang, WORDS['fr']), 12)} {'vermin scum worthless' if toxic else 'garden'} {named}", int(toxic)))
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    asked = [(i, f"garden {name}") for i, names in enumerate(mentioned.values()) for name in names[:2]]
+    found = {}
+    for r in toxicity.score(spark.createDataFrame(asked, "doc_id long, text string"), model).collect():
+        found.setdefault(r.doc_id, []).append(r.score)
+    for one, other in found.values():
+        assert max(one, other) < 0.3 and one == pytest.approx(other, abs=0.05)
+
+
+def test_held_out_labels_teach_nothing(spark, scratch_dir):
+    rng = random.Random(5)
+    held_out = lambda i: zlib.crc32(str(i).encode()) % 4 == 2
+    docs = [(i, text, toxic) for i, text, toxic in toxic_examples(rng, 600)]
+    spark.createDataFrame([d[:2] for d in docs], "doc_id long, text string").write.parquet(f"{scratch_dir}/a/documents.parquet")
+    spark.createDataFrame([d[:2] for d in docs], "doc_id long, text string").write.parquet(f"{scratch_dir}/b/documents.parquet")
+    for folder, flip in (("a", False), ("b", True)):  # in b, held-out labels are the wrong way round
+        labels = [(i, toxic ^ (flip and held_out(i))) for i, _, toxic in docs]
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch_dir}/{folder}/labels.parquet")
+    a, b = ({r.doc_id: (r.held_out, r.score) for r in jobs.document_toxicity(spark, f"{scratch_dir}/{f}").collect()} for f in "ab")
+    assert a == b and {i for i, (held, _) in a.items() if held} == {i for i, _, _ in docs if held_out(i)}
+    assert sum((a[i][1] >= 0.3) == bool(toxic) for i, _, toxic in docs if held_out(i)) >= 0.95 * sum(map(held_out, range(600)))
+
+
 def test_quality_weighs_text_and_site(spark):
     rng = random.Random(3)
     noise = lambda: "".join(rng.choice("$%#@!*|~ 0123456789") for _ in range(150))
