@@ -21,3 +21,10 @@ def lower_ascii(text):
 def crc_bucket(doc_id, n: int):
     """The remainder by ``n`` of the CRC-32 of an id's decimal text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % n
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from all columns of ``df``."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.common import written
+from kiln.llm.common import free_name, written
 from kiln.llm.words import mix, shingle_hashes, word_hashes
 
 PERCENT = 75
@@ -170,7 +170,9 @@ def _matching(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def without_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the given lines of their texts; all rows and columns stay."""
-    gone = lines.groupBy(F.col(id_col).alias("_of")).agg(F.collect_set("line").alias("_gone"))
-    rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, n: ~F.array_contains("_gone", n)), "\n")
-    return docs.join(gone, F.col(id_col) == F.col("_of"), "left").withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(rest)).select(docs.columns)
+    """``docs`` without the given lines of their texts; all rows and columns stay, whatever their names."""
+    of, gone = free_name(docs, "of"), free_name(docs, "gone")
+    found = lines.groupBy(F.col(id_col).alias(of)).agg(F.collect_set("line").alias(gone))
+    rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, n: ~F.array_contains(gone, n)), "\n")
+    marked = docs.join(found, F.col(id_col) == F.col(of), "left")
+    return marked.withColumn(text_col, F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(rest)).select(*[F.col(f"`{c}`") for c in docs.columns])
