@@ -13,12 +13,13 @@ from kiln.functions.values import ntz_literal
 from kiln.jobs.common import DEFAULT_AS_OF, fresh_store, landed_tables
 from kiln.jobs.customer_jobs import CUSTOMER_HISTORY_SQL, PROFILE
 from kiln.jobs.mart_jobs import silver_inputs
-from kiln.jobs.sqltext import bronze_reason, lit, silver_ctes
+from kiln.jobs.sqltext import bronze_reason, lit, silver_ctes, silver_reason
 from kiln.operators import marts, profiling, sales
 from kiln.operators.checks import REASON
 from kiln.operators.upsert import HistoryTable
 from kiln.plans import layers, views
 from kiln.plans.concurrent import in_parallel, union_concurrently
+from kiln.plans.recovery import recover
 from kiln.session import utc_now
 
 
@@ -134,6 +135,32 @@ def _trend_sql(t: str) -> str:
 QUARANTINE_TREND_SQL = "\nUNION ALL\n".join(_trend_sql(t) for t in retail.TABLES)
 
 
+def quarantine_recovery(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Records that silver rejected, and the later landed version that replaces each, if one passes the rules."""
+    store, landed = fresh_store(spark, "quarantine-recovery"), landed_tables(spark, folder)
+    layers.run_bronze(spark, landed, store)
+    layers.run_silver(spark, store, as_of)
+    parts = in_parallel(lambda t: recover(store, t, as_of), landed)
+    return reduce(DataFrame.union, [p for p in parts if p is not None])
+
+
+def _recovery_sql(t: str) -> str:
+    key, r = retail.ID_COLUMNS[t], retail.SILVER_RULES[t]
+    parent = f"LEFT JOIN (SELECT {r.ref_column} AS __pk FROM bronze_{r.ref_table}) p ON b.{r.fk_column} = p.__pk" if r.fk_column else ""
+    later = f"(SELECT * FROM (SELECT *, {bronze_reason(t)} AS __r FROM landing_{t}) WHERE __r LIKE 'DUPLICATE%')"
+    good = (
+        f"(SELECT * FROM (SELECT b.*, {silver_reason(t, DEFAULT_AS_OF, 'p' if r.fk_column else None)} AS __s FROM {later} b {parent}) WHERE __s IS NULL "
+        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY landed_file, landed_row) = 1)"
+    )
+    return (
+        f"SELECT {lit(t)} AS source_table, q.{key} AS record_id, q.quarantine_reason, g.{key} IS NOT NULL AS recovered, g.landed_file AS new_file, g.landed_row AS new_row "
+        f"FROM silver_annot_{t} q LEFT JOIN {good} g ON q.{key} = g.{key} WHERE q.quarantine_reason IS NOT NULL"
+    )
+
+
+QUARANTINE_RECOVERY_SQL = silver_ctes(DEFAULT_AS_OF) + "\nUNION ALL\n".join(_recovery_sql(t) for t in retail.TABLES)
+
+
 def layer_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rows, NULLs and distinct values of every column of every table that SQL users see after a run."""
     store, landed = fresh_store(spark, "layer-profile"), landed_tables(spark, folder)
