@@ -7,14 +7,18 @@ dropped). Batches go to a fresh landing folder under the shared lake root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import retail
 from kiln.jobs.common import landed_tables
 from kiln.jobs.sqltext import lit
-from kiln.session import new_run_dir
+from kiln.plans.concurrent import in_parallel
+from kiln.session import new_run_dir, written
 from kiln.sources.ingest import MarkStore, batch_path, load_table, run_load, stamp_now
+from kiln.sources.missed import land_missed, passed_by, with_latest
 
 
 def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -97,6 +101,36 @@ INCREMENTAL_LOAD_RETRY_SQL = "\nUNION ALL\n".join(
 )
 
 
+def missed_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows that the daily loads passed by because they were committed late, landed in a batch of their own."""
+    landing, stamp, landed = f"{new_run_dir(spark, 'missed-updates')}/landing", stamp_now(), landed_tables(spark, folder)
+
+    def one(table: str) -> DataFrame:
+        columns, key = retail.SOURCE_SCHEMAS[table].names, retail.ID_COLUMNS[table]
+        seen = landed[table].withColumn("load", F.regexp_extract("landed_file", "^(.*)/", 1))
+        missed = passed_by(seen, columns, "load", ("landed_file", "landed_row"))
+        missed = land_missed(written(missed, f"missed-{table}"), columns, landing, table, stamp)
+        report = with_latest(missed, landed[table], key)
+        return written(report.select(F.lit(table).alias("source_table"), "landed_file", "landed_row", F.col(key).alias("record_id"), "updated_at", "is_latest"), f"missed-report-{table}")
+
+    return reduce(DataFrame.unionByName, in_parallel(one, landed))
+
+
+def _missed_sql(t: str) -> str:
+    key, columns = retail.ID_COLUMNS[t], ", ".join(retail.SOURCE_SCHEMAS[t].names)
+    return f"""
+SELECT {lit(t)} AS source_table, landed_file, landed_row, {key} AS record_id, updated_at,
+       CASE WHEN {key} IS NOT NULL THEN updated_at IS NOT DISTINCT FROM newest END AS is_latest
+FROM (SELECT *, max(updated_at) OVER (PARTITION BY {key}) AS newest,
+             max(updated_at) OVER (ORDER BY load RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS mark
+      FROM (SELECT *, regexp_extract(landed_file, '^(.*)/', 1) AS load FROM landing_{t}
+            QUALIFY row_number() OVER (PARTITION BY {columns} ORDER BY landed_file, landed_row) = 1))
+WHERE mark IS NOT NULL AND (updated_at IS NULL OR updated_at <= mark)"""
+
+
+MISSED_UPDATES_SQL = "\nUNION ALL\n".join(_missed_sql(t) for t in retail.TABLES)
+
+
 def landed_batch(spark: SparkSession, landing_root: str, table: str, stamp: str) -> DataFrame:
     """Rows of one landed batch with the table's declared types."""
     return spark.read.schema(retail.SOURCE_SCHEMAS[table]).parquet(batch_path(landing_root, table, stamp)).select(

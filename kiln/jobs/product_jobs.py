@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from kiln.jobs.mart_jobs import silver_inputs
 from kiln.jobs.sqltext import silver_ctes
 from kiln.operators.asof import value_at
 from kiln.operators.baskets import bought_together
+from kiln.operators.forecast import demand
 
 
 def order_line_price_check(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -49,3 +52,14 @@ SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY orders_to
        other_product_id, orders_together, orders_together / orders AS share
 FROM t JOIN n USING (product_id) QUALIFY rank <= 5
 """
+
+
+FORECAST_FROM = _dt.date(2025, 6, 3)
+
+
+def demand_forecast(spark: SparkSession, folder: str, start=FORECAST_FROM, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Units of each silver product expected in the four weeks from ``start`` on, against those sold then and before."""
+    columns = {"order_items": ["order_id", "product_id", "quantity"], "orders": ["order_id", "order_date"], "products": ["product_id"]}
+    silver = silver_inputs(spark, folder, ["order_items", "orders", "products"], as_of, columns, joined=["order_items"])
+    sales = silver["order_items"].join(silver["orders"], "order_id").withColumnRenamed("order_date", "sold_at")
+    return demand(sales, silver["products"], start)

@@ -39,6 +39,14 @@ def numbers(spark: SparkSession, path: str, prefix: str, complete: bool = True)
     return sorted(found)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    filesystem, folder = _filesystem(spark, path)
+    if not filesystem.exists(folder):
+        return []
+    return sorted(s.getPath().getName() for s in filesystem.listStatus(folder) if s.isDirectory())
+
+
 def save(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to a folder, whose marker appears last whatever the cluster's default is."""
     df.write.format(fmt).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("overwrite").save(path)
