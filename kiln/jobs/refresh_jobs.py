@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +23,14 @@ AMOUNTS = {"orders": "total_amount", "order_items": "line_total"}
 REFRESHES = 3
 
 
-def incremental_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Layers refreshed as files landed, each file read once; rows and amount of every table at the end."""
-    kept = RefreshedLayers(spark, new_run_dir(spark, "refreshed-layers"))
-    landed = landed_tables(spark, folder)
-    for arrived in arrivals(landed.values(), REFRESHES):
-        kept.refresh({t: df.where(arrived) for t, df in landed.items()}, as_of)
+def table_totals(spark: SparkSession, read: Callable[[str, str], DataFrame | None]) -> DataFrame:
+    """Rows and amount of every layer table, quarantine and mart; ``read`` takes a layer and a name."""
     items = [(layer, t) for layer in (layers.BRONZE, layers.SILVER) for t in (*retail.TABLES, "quarantine")]
     items += [(layers.GOLD, name) for name in marts.MART_ORDER]
 
     def measured(item):
         layer, name = item
-        df = kept.quarantine(layer) if name == "quarantine" else kept.table(layer, name)
+        df = read(layer, name)
         if df is None:
             return (*item, 0, None)
         amount = "total_revenue" if layer == layers.GOLD else AMOUNTS.get(name)
@@ -43,6 +40,15 @@ def incremental_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     return spark.createDataFrame(in_parallel(measured, items), "layer string, table_name string, row_count bigint, amount decimal(38,2)")
 
 
+def incremental_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Layers refreshed as files landed, each file read once; rows and amount of every table at the end."""
+    kept = RefreshedLayers(spark, new_run_dir(spark, "refreshed-layers"))
+    landed = landed_tables(spark, folder)
+    for arrived in arrivals(landed.values(), REFRESHES):
+        kept.refresh({t: df.where(arrived) for t, df in landed.items()}, as_of)
+    return table_totals(spark, lambda layer, name: kept.quarantine(layer) if name == "quarantine" else kept.table(layer, name))
+
+
 INCREMENTAL_REFRESH_SQL = f"""
 WITH counts AS ({END_TO_END_RUN_SQL}),
 amounts AS ({silver_ctes(DEFAULT_AS_OF)}

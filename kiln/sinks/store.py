@@ -7,6 +7,7 @@
   column name, NULL where a table lacks a column. Bronze appends one
   sub-folder per run (``run=<stamp>``, replaced if that run is retried, so a
   retry never doubles rows); silver replaces its quarantine on every run.
+  Runs appended after a replacement lie in a folder of their own (``after-<n>``).
 * A table belongs either to runs or to a stream, which keeps its own folders.
 """
 
@@ -87,9 +88,15 @@ class LayerStore:
     def quarantine_path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/quarantine/{table}"
 
+    def _runs_path(self, layer: str, table: str) -> str:
+        """Folder of the runs that the last replacement of this quarantine doesn't cover."""
+        path = self.quarantine_path(layer, table)
+        known = versions.numbers(self.spark, path, VERSION)
+        return f"{path}/after-{known[-1]:06d}" if known else path
+
     def append_quarantine(self, layer: str, table: str, rejects: DataFrame, run_stamp: str) -> str:
         """Add one run's rejects of ``table``; a retried run replaces its own folder. Returns that folder."""
-        path = f"{self.quarantine_path(layer, table)}/run={run_stamp}"
+        path = f"{self._runs_path(layer, table)}/run={run_stamp}"
         rejects.write.format(self.fmt).mode("overwrite").save(path)
         return path
 
@@ -98,21 +105,15 @@ class LayerStore:
         return self._replace(self.quarantine_path(layer, table), rejects)
 
     def read_quarantine_of(self, layer: str, table: str) -> DataFrame | None:
-        """One table's rejects: the last version of a replaced quarantine, every run of an appended one."""
+        """One table's rejects: the last replacement, if there is one, and every run appended since."""
         replaced = self._version_folder(self.quarantine_path(layer, table))
-        if replaced:
-            return self.spark.read.format(self.fmt).load(replaced)
+        parts = [self.spark.read.format(self.fmt).load(replaced)] if replaced else []
         try:
-            return (
-                self.spark.read.format(self.fmt)
-                .option("recursiveFileLookup", "true")
-                .option("mergeSchema", "true")
-                .load(self.quarantine_path(layer, table))
-            )
+            parts.append(self.spark.read.format(self.fmt).option("mergeSchema", "true").load(f"{self._runs_path(layer, table)}/run=*"))
         except AnalysisException as exc:
-            if absent(exc):
-                return None
-            raise
+            if not absent(exc):
+                raise
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
 
     def read_quarantine(self, layer: str, tables) -> DataFrame | None:
         """The layer's quarantine: every table's rejects, unioned by column name."""
