@@ -20,14 +20,16 @@ Scale notes
 * :class:`ReferentialIntegrity` left-joins the child to the *distinct* parent
   keys, so no child row is multiplied; AQE broadcasts the key set when it is
   small and splits skewed child partitions (a guest account) when it is not.
+  With the few keys without a parent written beforehand (:meth:`ReferentialIntegrity.looked_up`),
+  Spark broadcasts those, and the child's rows stay where they are.
 """
 
 from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -233,6 +235,7 @@ class ReferentialIntegrity(Check):
     parent: DataFrame | None = field(default=None, compare=False, hash=False)
     parent_column: str = ""
     name: str = "referential_integrity"
+    unmatched: DataFrame | None = field(default=None, compare=False, hash=False)
 
     def applies(self, df: DataFrame) -> bool:
         return self.parent is not None
@@ -240,8 +243,19 @@ class ReferentialIntegrity(Check):
     def reason(self, df: DataFrame) -> str:
         return f"{self.fk_column} not found in {self.parent_column or self.fk_column}"
 
+    def looked_up(self, df: DataFrame, save: Callable[[DataFrame], DataFrame]) -> ReferentialIntegrity:
+        """The same check with the keys of ``df`` that have no parent found now; ``save`` writes them and reads them back."""
+        _require(df, [self.fk_column], self.name)
+        keys = parent_keys(df, self.fk_column, alias="fk")
+        known = parent_keys(self.parent, self.parent_column or self.fk_column, alias="pk")
+        return replace(self, unmatched=save(keys.join(known, F.col("fk") == F.col("pk"), "left_anti")))
+
     def flag(self, df: DataFrame, alive: Column, out: str) -> DataFrame:
         _require(df, [self.fk_column], self.name)
+        if self.unmatched is not None:
+            key = nan_to_null(df, self.fk_column)
+            joined = df.join(self.unmatched.select(F.col("fk").alias(f"{out}_fk")), key == F.col(f"{out}_fk"), "left")
+            return joined.select(*[F.col(c) for c in df.columns], (key.isNull() | F.col(f"{out}_fk").isNotNull()).alias(out))
         pc = self.parent_column or self.fk_column
         keys = parent_keys(self.parent, pc, alias=f"{out}_pk").withColumn(f"{out}_hit", F.lit(True))
         joined = df.join(keys, nan_to_null(df, self.fk_column) == F.col(f"{out}_pk"), "left")

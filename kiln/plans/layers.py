@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from kiln import retail
 from kiln.operators import marts
-from kiln.operators.checks import REASON, annotate, reasons_of, split, tag_rejects
+from kiln.operators.checks import REASON, ReferentialIntegrity, annotate, reasons_of, split, tag_rejects
 from kiln.plans.concurrent import in_parallel
-from kiln.session import utc_now
+from kiln.session import utc_now, written
 from kiln.sinks.store import LayerStore
 from kiln.sources.landing import scan_landing
 
@@ -182,7 +182,10 @@ def run_silver(
                 parent = store.read_table(parents_from, r.ref_table)
             if parent is not None:
                 found[r.ref_table] = parent
-        checks = retail.silver_checks(table, as_of, found, r)
+        checks = [
+            c.looked_up(bronze, lambda keys: written(keys, f"no-parent-{table}")) if isinstance(c, ReferentialIntegrity) else c
+            for c in retail.silver_checks(table, as_of, found, r)
+        ]
         named, counts = _check_table(store, SILVER, table, bronze, checks, run_at, append_quarantine=False)
         by_name = {name: counts.get(reason, 0) for name, reason in named}
         configured = retail.configured_silver_checks(table, r)

@@ -97,7 +97,7 @@ class LayerStore:
     def append_quarantine(self, layer: str, table: str, rejects: DataFrame, run_stamp: str) -> str:
         """Add one run's rejects of ``table``; a retried run replaces its own folder. Returns that folder."""
         path = f"{self._runs_path(layer, table)}/run={run_stamp}"
-        rejects.write.format(self.fmt).mode("overwrite").save(path)
+        versions.save(rejects, path, self.fmt)
         return path
 
     def replace_quarantine(self, layer: str, table: str, rejects: DataFrame) -> str:

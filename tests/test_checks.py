@@ -286,3 +286,21 @@ def test_zone_offsets_of_text_dates_count(spark):
     good, bad = split(annotate(df, [NoFutureDates(("at",), as_of)]))
     assert {r["at"] for r in good.collect()} == {rows[0][0], rows[2][0]}
     assert {r["at"] for r in bad.collect()} == {rows[1][0], rows[3][0]}
+
+
+def test_children_stay_in_place_when_keys_without_a_parent_are_looked_up_first(spark, scratch_dir):
+    spark.range(0, 900).withColumnRenamed("id", "order_id").write.parquet(f"{scratch_dir}/parents")
+    keys = F.when(F.col("id") % 100 != 7, F.col("id") % 1000)
+    spark.range(0, 5000).select("id", keys.alias("order_id")).write.parquet(f"{scratch_dir}/children")
+    parents, children = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("parents", "children"))
+    check = ReferentialIntegrity("order_id", parents, "order_id")
+
+    def save(keys):
+        keys.write.parquet(f"{scratch_dir}/keys")
+        return spark.read.parquet(f"{scratch_dir}/keys")
+
+    found = annotate(children, [check.looked_up(children, save)])
+    expected = annotate(children, [check])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert found.where("quarantine_reason IS NOT NULL").count() == 5000 // 10 + 9 * 5
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
