@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from kiln.plans.layers import BRONZE, SILVER, run_gold
 from kiln.session import utc_now, written
 from kiln.sinks.store import LayerStore, union_rejects
 
+ORPHAN = "__orphan"
+
 
 def _without(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """Rows whose ``column`` is not among ``ids``; those without a value stay."""
@@ -52,18 +55,27 @@ def remove_deleted(store: LayerStore, source_ids: Mapping[str, DataFrame], run_a
         silver, rejects = store.read_table(SILVER, table), store.read_quarantine_of(SILVER, table)
         if silver is None or (own is None and rules.ref_table not in counts):
             return
-        left = silver if own is None else _without(silver, key, own)
         kept = rejects if own is None or key not in rejects.columns else _without(rejects, key, own)
-        if rules.ref_table in counts:
-            parents = gone[rules.ref_table]
-            orphans = left.join(parents.select(F.col(parents.columns[0]).alias(rules.fk_column)), rules.fk_column, "left_semi").select(left.columns)
-            reason = ReferentialIntegrity(rules.fk_column, parent_column=rules.ref_column).reason(left)
-            moved = written(tag_rejects(orphans.withColumn(REASON, F.lit(reason)), table, "SILVER", run_at), f"orphans-{table}")
+        if rules.ref_table not in counts:
+            store.replace_quarantine(SILVER, table, kept)
+            store.write_table(SILVER, table, _without(silver, key, own))
+            return
+        # children of deleted parents are found by their ids alone, so whole rows are moved only once
+        parents = gone[rules.ref_table]
+        orphans = silver.select(key, rules.fk_column).join(parents.select(F.col(parents.columns[0]).alias(rules.fk_column)), rules.fk_column, "left_semi").select(key).distinct()
+        orphans = written(orphans if own is None else _without(orphans, key, own), f"orphans-{table}")
+        leaving = orphans.withColumn(ORPHAN, F.lit(True))
+        if own is not None:
+            leaving = leaving.union(own.select(key, F.lit(False)))
+        marked = silver.join(leaving, key, "left").select(*silver.columns, ORPHAN).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            reason = ReferentialIntegrity(rules.fk_column, parent_column=rules.ref_column).reason(silver)
+            moved = tag_rejects(marked.where(ORPHAN).drop(ORPHAN).withColumn(REASON, F.lit(reason)), table, "SILVER", run_at)
             # a run that stopped between the two writes has moved them already
-            kept = union_rejects([_without(kept, key, moved.select(key)) if key in kept.columns else kept, moved])
-            left = _without(left, key, moved.select(key))
-        store.replace_quarantine(SILVER, table, kept)
-        store.write_table(SILVER, table, left)
+            store.replace_quarantine(SILVER, table, union_rejects([_without(kept, key, orphans) if key in kept.columns else kept, moved]))
+            store.write_table(SILVER, table, marked.where(F.col(ORPHAN).isNull()).drop(ORPHAN))
+        finally:
+            marked.unpersist()
 
     in_parallel(update, retail.TABLES)
     run_gold(store.spark, store)
