@@ -67,6 +67,16 @@ def test_bought_together_counts_orders_not_lines(spark):
     assert "WindowGroupLimit" in found._jdf.queryExecution().toString()  # only the best partners leave a task
 
 
+def test_pairs_of_many_and_large_orders_are_made_in_many_tasks(spark):
+    rng = random.Random(3)
+    baskets = {(0, p) for p in range(12)} | {(o, rng.randrange(12)) for o in range(1, 60) for _ in range(3)}
+    df = spark.createDataFrame(sorted(baskets), "order_id long, product_id long")
+    whole, dealt = bought_together(df), bought_together(df, rows_at_once=10, large_order=5)
+    assert sorted(dealt.collect()) == sorted(whole.collect())
+    # a task for each ten rows
+    assert f", {len(baskets) // 10 + 1})" in dealt._jdf.queryExecution().toString()
+
+
 def test_accounts_of_one_person_are_linked_through_others(spark):
     rows = [
         (5, " A@x.com\r\n", None), (3, "a@X.com", "1"), (9, "b@x.com", "1"), (9, "b@x.com", "1"), (7, "b@x.com", ""),  # one person
