@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,22 +42,43 @@ def sales_facts(order_items: DataFrame, orders: DataFrame, products: DataFrame,
     )
 
 
+def _in_subtotals(rows: DataFrame, groups: Sequence[str], *others: str) -> DataFrame:
+    """Each row once for every subtotal it counts in: ``by_<column>``, the groups (NULL where added up) and ``others``."""
+    kinds = {name: rows.schema[name].dataType for name in groups}
+    subtotals = [
+        F.struct(
+            *[F.lit(name in kept).alias(f"by_{name.removesuffix('_name')}") for name in groups],
+            *[(F.col(name) if name in kept else F.lit(None).cast(kinds[name])).alias(name) for name in groups],
+        )
+        for n in range(len(groups) + 1)
+        for kept in combinations(groups, n)
+    ]
+    return rows.select(*others, F.inline(F.array(*subtotals)))
+
+
 def sales_cube(facts: DataFrame) -> DataFrame:
     """Lines, orders, buyers and revenue by month, country and category, with every subtotal.
 
-    Lines of one order in one group are added up first, so the eight groupings copy fewer rows.
+    All rows of an order meet in one task before they are copied for the subtotals, and so do those of a
+    buyer. Each is then told from its repeats right there, and only sums of subtotals are shuffled.
     ``by_<column>`` tells a subtotal from a group whose value is missing.
     """
-    groups = {"month": month_start("order_date"), "country": F.col("country"), "category_name": F.col("category_name")}
-    per_order = facts.groupBy(*[c.alias(name) for name, c in groups.items()], "order_id", "customer_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("total")
-    )
-    cube = per_order.cube(*groups).agg(
-        *[(F.grouping(name) == 0).alias(f"by_{name.removesuffix('_name')}") for name in groups],
-        F.sum("lines").alias("order_lines"), F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("buyers"), F.sum("total").cast("decimal(28,2)").alias("revenue"),
+    groups = ("month", "country", "category_name")
+    dated = facts.withColumn("month", month_start("order_date"))
+    per_order = dated.groupBy(*groups, "order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("total"))
+    per_buyer = dated.select(*groups, "customer_id").distinct()
+    keys = [*[f"by_{name.removesuffix('_name')}" for name in groups], *groups]
+
+    orders = _in_subtotals(per_order.repartition("order_id"), groups, "order_id", "lines", "total")
+    orders = orders.groupBy(*keys, "order_id").agg(F.sum("lines").alias("lines"), F.sum("total").alias("total"))
+    buyers = _in_subtotals(per_buyer.repartition("customer_id"), groups, "customer_id").distinct()
+    parts = [
+        orders.groupBy(*keys).agg(F.sum("lines").alias("order_lines"), F.count("order_id").alias("orders"), F.lit(0).cast("long").alias("buyers"), F.sum("total").alias("revenue")),
+        buyers.groupBy(*keys).agg(F.lit(0).cast("long").alias("order_lines"), F.lit(0).cast("long").alias("orders"), F.count("customer_id").alias("buyers"), F.lit(None).cast("decimal(38,2)").alias("revenue")),
+    ]
+    return parts[0].union(parts[1]).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("order_lines", "orders", "buyers")], F.sum("revenue").cast("decimal(28,2)").alias("revenue")
     )
-    return cube.select("by_month", "by_country", "by_category", *groups, "order_lines", "orders", "buyers", "revenue")
 
 
 def fulfilment_times(versions: DataFrame) -> DataFrame:

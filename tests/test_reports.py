@@ -1,7 +1,9 @@
 """Reports against rows worked out by hand; all rows are made up for the tests."""
 
 import datetime as dt
+import itertools
 import os
+import random
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -66,6 +68,24 @@ def test_sales_facts_and_cube(spark):
     assert cube[False, True, True, None, "NL", "Books"] == (2, 1, 1, D("1.00"))
 
 
+def test_cube_counts_orders_and_buyers_once_without_shuffling_copies(spark):
+    rng = random.Random(4)
+    pick = lambda *values: rng.choice([None, *values])
+    lines = [(pick(*range(9)), pick(*range(4)), pick(JAN, FEB, MAR), pick("NL", "FR"), pick("Books", "Toys"), pick(D(1), D(2))) for _ in range(80)]
+    facts = spark.createDataFrame(lines, "order_id long, customer_id long, order_date timestamp_ntz, country string, category_name string, line_total decimal(18,2)")
+    want = {}
+    for order, buyer, at, *place, total in lines:
+        cell = (at and at.date().replace(day=1), *place)
+        for kept in itertools.product([False, True], repeat=3):
+            want.setdefault((*kept, *[x if k else None for k, x in zip(kept, cell)]), []).append((order, buyer, total))
+    count = lambda values: len(set(values) - {None})
+    total = lambda values: sum(x for x in values if x is not None) if count(values) else None
+    want = {k: (len(v), count(x[0] for x in v), count(x[1] for x in v), total([x[2] for x in v])) for k, v in want.items()}
+    cube = sales.sales_cube(facts)
+    assert {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()} == want
+    assert "Expand" not in cube._jdf.queryExecution().toString()
+
+
 def test_trend_counts_a_reject_once_for_all_runs(spark):
     day = dt.datetime(2025, 1, 1, 23)
     rejects = spark.createDataFrame([("t", "a", 0, "no id", day), ("t", "a", 0, "no id", day), ("t", "a", 1, "no id", day)], "source_table string, landed_file string, landed_row long, quarantine_reason string, landed_at timestamp_ntz")
