@@ -1,6 +1,9 @@
 import random
 
+from pyspark.sql import functions as F
+
 from kiln.llm import lines
+from kiln.llm.common import likely_among
 
 
 def tokens(line):
@@ -43,3 +46,20 @@ def test_lines_match_brute_force(spark):
 
 def test_empty_table(spark):
     assert lines.repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_only_tokens_that_lines_share_are_kept(spark):
+    rows = [("b", 0, 9, [1, 2, 3]), ("a", 4, 7, [3, 5]), ("c", 1, 5, [6, 2, 8, 3]), ("d", 0, 1, [])]
+    shared = lines._shared_tokens(spark.createDataFrame(rows, "id string, no int, n int, prefix array<long>"), 3).collect()
+    groups = {}
+    for r in shared:
+        groups.setdefault(r.token, set()).add((r.id, r.no, r.n, r["at"]))
+    assert sorted(groups.values(), key=len) == [{("b", 0, 9, 1), ("c", 1, 5, 1)}, {("b", 0, 9, 2), ("a", 4, 7, 0), ("c", 1, 5, 3)}]
+
+
+def test_rows_with_wanted_keys_are_never_dropped(spark):
+    rows = spark.range(20_000).withColumn("word", F.col("id") * 2)
+    keys = rows.where("id % 50 = 0").select("id").union(spark.sql("SELECT CAST(NULL AS LONG)"))
+    left = likely_among(rows, keys, "id")
+    found = {r.id for r in left.collect()}
+    assert left.columns == rows.columns and found >= set(range(0, 20_000, 50)) and len(found) < 500
