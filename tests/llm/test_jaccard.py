@@ -73,3 +73,13 @@ def test_index_never_misses_a_linked_pair(percent):
 
 def test_empty_table(spark):
     assert jaccard.near_duplicate_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_bit_maps_go_once_to_groups_that_overlap(spark):
+    nodes = spark.createDataFrame([(k, 9, bytes([k])) for k in range(1, 7)], "key long, n long, bits binary")
+    groups = [[(1, 1), (2, 1), (3, 3)], [(1, 1), (3, 3), (4, 4)], [(4, 4), (5, 5), (6, 5)]]
+    found = jaccard._by_hub(spark.createDataFrame([(x,) for x in groups], "members array<struct<key long, component long>>"), nodes).collect()
+    assert sorted((sorted(tuple(m) for m in r.members), sorted(r.groups)) for r in found) == [
+        ([(1, 1, 9, b"\1"), (2, 1, 9, b"\2"), (3, 3, 9, b"\3"), (4, 4, 9, b"\4")], [[1, 2, 3], [1, 3, 4]]),
+        ([(4, 4, 9, b"\4"), (5, 5, 9, b"\5"), (6, 5, 9, b"\6")], [[4, 5, 6]]),
+    ]
