@@ -54,3 +54,9 @@ def test_empty_table_and_repeated_rows(spark):
     assert packed(spark, []) == []
     twice = packed(spark, [(7, "same", "x", 0)] * 2)
     assert len(twice) == 2 and len({p.offset for p in twice}) == 2
+
+
+def test_texts_of_a_table_in_one_part_are_encoded_by_many_tasks(spark):
+    docs = spark.range(100).coalesce(1).selectExpr("id AS doc_id", "repeat('one two ', 50) AS text", "'a' AS source")
+    plan = packing.pack_documents(docs, FILE)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan  # Python runs only behind the shuffle
